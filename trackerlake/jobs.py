@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackerlake.functions.names import decode_project_status, display_name
+from trackerlake.plans import activity as A
 from trackerlake.plans import columns as C
+from trackerlake.plans import hierarchy as Hi
+from trackerlake.plans import permissions as P
 from trackerlake.plans import reports as R
 from trackerlake.plans import values as V
 from trackerlake.sources.tables import Tables, output_root, publish_table
@@ -138,3 +141,207 @@ def versions_report(spark: SparkSession, source: str) -> DataFrame:
 def report_dropped_issues(spark: SparkSession, source: str) -> DataFrame:
     """Current issues the issue report leaves out, with the reasons."""
     return R.report_dropped_issues(_tables(spark, source))
+
+
+# --- permission matrix ---------------------------------------------------------
+
+def permission_field_catalog(spark: SparkSession, source: str) -> DataFrame:
+    """Standard and issue custom fields with positions and sortable labels."""
+    return P.permission_field_catalog_report(spark, _tables(spark, source)["custom_fields"])
+
+
+def field_tracker_links(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct custom field to tracker links of the catalog."""
+    return P.field_tracker_links(_tables(spark, source)["custom_fields"])
+
+
+def field_role_links(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct custom field to role links of the catalog."""
+    return P.field_role_links(_tables(spark, source)["custom_fields"])
+
+
+def workflow_rule_overrides(spark: SparkSession, source: str) -> DataFrame:
+    """The winning workflow permission rule of each cell."""
+    return P.workflow_rule_overrides(spark, _tables(spark, source))
+
+
+def disabled_fields_by_tracker(spark: SparkSession, source: str) -> DataFrame:
+    """Fields each tracker switches off."""
+    t = _tables(spark, source)
+    return P.disabled_fields_by_tracker(spark, t["trackers"], t["custom_fields"])
+
+
+def hidden_fields_by_role(spark: SparkSession, source: str) -> DataFrame:
+    """Issue custom fields hidden from each role."""
+    t = _tables(spark, source)
+    return P.hidden_fields_by_role(spark, t["project_roles"], t["custom_fields"])
+
+
+def permission_matrix(spark: SparkSession, source: str) -> DataFrame:
+    """Effective rule of every role, tracker, status and field."""
+    return P.permission_matrix(spark, _tables(spark, source))
+
+
+def rule_counts_by_role(spark: SparkSession, source: str) -> DataFrame:
+    """Matrix cells per role and rule."""
+    return P.rule_counts_by_role(P.permission_matrix(spark, _tables(spark, source)))
+
+
+def summary_all_statuses(spark: SparkSession, source: str) -> DataFrame:
+    """Most permissive rule per role, tracker and field over all statuses."""
+    return P.permission_summary(P.permission_matrix(spark, _tables(spark, source)))
+
+
+def summary_open_statuses(spark: SparkSession, source: str) -> DataFrame:
+    """Most permissive rule per role, tracker and field over open statuses."""
+    return P.permission_summary(P.permission_matrix(spark, _tables(spark, source)), closed=0)
+
+
+def summary_closed_statuses(spark: SparkSession, source: str) -> DataFrame:
+    """Most permissive rule per role, tracker and field over closed statuses."""
+    return P.permission_summary(P.permission_matrix(spark, _tables(spark, source)), closed=1)
+
+
+def summary_open_closed_diff(spark: SparkSession, source: str) -> DataFrame:
+    """Triples whose rule differs between open and closed statuses."""
+    return P.summary_open_closed_diff(P.permission_matrix(spark, _tables(spark, source)))
+
+
+def export_permission_csv(spark: SparkSession, source: str) -> DataFrame:
+    """Writes the matrix and the three summaries as CSV under a new folder; returns what was written."""
+    from trackerlake.sources.csv_export import export_permission_files
+    from trackerlake.sources.tables import fresh_location
+    return export_permission_files(spark, _tables(spark, source), fresh_location(spark, "permission_csv"))
+
+
+# --- issue checks and counts -----------------------------------------------------
+
+def values_on_disabled_fields(spark: SparkSession, source: str) -> DataFrame:
+    """Current issues holding values for custom fields their tracker does not use."""
+    return A.values_on_disabled_fields(spark, _tables(spark, source))
+
+
+def issue_required_fields_missing(spark: SparkSession, source: str) -> DataFrame:
+    """Current issues lacking a value some non-admin role must fill in."""
+    return A.issue_required_fields_missing(spark, _tables(spark, source))
+
+
+def issue_counts_by_project_status(spark: SparkSession, source: str) -> DataFrame:
+    """Current issues and estimated hours per project and status."""
+    return A.issue_counts_by_project_status(_tables(spark, source))
+
+
+def assignee_open_issues(spark: SparkSession, source: str) -> DataFrame:
+    """Open current issues per assignee."""
+    return A.assignee_open_issues(_tables(spark, source))
+
+
+# --- hierarchies ---------------------------------------------------------------
+
+def issue_root_paths(spark: SparkSession, source: str) -> DataFrame:
+    """Root, depth and path of every reachable current issue."""
+    return Hi.issue_root_paths(_tables(spark, source))
+
+
+def rebuild_nested_set(spark: SparkSession, source: str) -> DataFrame:
+    """Writes current issues with a rebuilt nested set to a new location and returns them."""
+    from trackerlake.sources.tables import fresh_location
+    location = fresh_location(spark, "issues_nested_set")
+    Hi.rebuild_issue_nested_set(_tables(spark, source)).write.mode("errorifexists").parquet(location)
+    return spark.read.parquet(location)
+
+
+def rebuild_project_nested_set(spark: SparkSession, source: str) -> DataFrame:
+    """Writes projects with a rebuilt nested set to a new location and returns them."""
+    from trackerlake.sources.tables import fresh_location
+    location = fresh_location(spark, "projects_nested_set")
+    Hi.rebuild_project_nested_set(_tables(spark, source)).write.mode("errorifexists").parquet(location)
+    return spark.read.parquet(location)
+
+
+def unreachable_issues(spark: SparkSession, source: str) -> DataFrame:
+    """Current issues no root reaches, as orphans or cycles."""
+    return Hi.unreachable_issues(_tables(spark, source))
+
+
+def nested_set_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Issues whose stored nested set differs from the rebuilt one."""
+    return Hi.nested_set_drift(_tables(spark, source))
+
+
+def issue_tree_sizes(spark: SparkSession, source: str) -> DataFrame:
+    """Size and depth of each issue tree."""
+    return Hi.issue_tree_sizes(_tables(spark, source))
+
+
+def issue_subtree_totals(spark: SparkSession, source: str) -> DataFrame:
+    """Descendants and subtree hours of each reachable issue."""
+    return Hi.issue_subtree_totals(_tables(spark, source))
+
+
+# --- sources, snapshots and publishing -------------------------------------------
+
+def load_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Reads the twelve source tables with declared schemas; counts and key problems per table."""
+    from trackerlake.plans.integrity import load_report
+    from trackerlake.sources.tables import load_tables as load
+    return load_report(load(spark, source))
+
+
+def source_integrity(spark: SparkSession, source: str) -> DataFrame:
+    """Checked and dangling rows of every reference between the source tables."""
+    from trackerlake.plans.integrity import source_integrity as integrity
+    return integrity(_tables(spark, source))
+
+
+def snapshot_root(spark: SparkSession) -> str:
+    """Where snapshot jobs keep their labelled copies."""
+    return f"{output_root(spark)}/snapshots"
+
+
+def snapshot_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Writes a new labelled snapshot of the twelve source tables and returns its manifest."""
+    from trackerlake.sources.snapshots import snapshot_label
+    from trackerlake.sources.snapshots import snapshot_tables as snapshot
+    from trackerlake.sources.tables import load_tables as load
+    return snapshot(dict(load(spark, source).items()), snapshot_root(spark), snapshot_label())
+
+
+def restore_latest_snapshot(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Restores the newest complete snapshot under ``root``, publishing its tables under ``target``."""
+    from trackerlake.sources.snapshots import restore_tables as restore
+    report, _ = restore(spark, root, None, target)
+    return report
+
+
+def refresh_reports(spark: SparkSession, source: str) -> DataFrame:
+    """Rebuilds the four report tables as one new refresh; returns its manifest."""
+    from trackerlake.plans.refresh import refresh_reports as refresh
+    from trackerlake.sources.tables import load_tables as load
+    return refresh(load(spark, source), f"{output_root(spark)}/reports")
+
+
+# --- streams ---------------------------------------------------------------------
+
+def _stream_target(spark: SparkSession, source: str, name: str) -> str:
+    import hashlib
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{output_root(spark)}/streams/{name}/{digest}"
+
+
+def stream_current_issues(spark: SparkSession, source: str) -> DataFrame:
+    """Streams the issue changes of ``source`` into a current-issues table."""
+    from trackerlake.streaming.upserts import stream_current_issues as run
+    return run(spark, source, _stream_target(spark, source, "current_issues"))
+
+
+def stream_issues_report(spark: SparkSession, source: str) -> DataFrame:
+    """Streams the issue changes of ``source`` into the issue report."""
+    from trackerlake.streaming.upserts import stream_issues_report as run
+    return run(spark, source, _stream_target(spark, source, "issues_report"))
+
+
+def stream_custom_values_pivot(spark: SparkSession, source: str) -> DataFrame:
+    """Streams the custom values of ``source`` into the issue custom-value pivot."""
+    from trackerlake.streaming.upserts import stream_custom_values_pivot as run
+    return run(spark, source, _stream_target(spark, source, "custom_values_pivot"))
