@@ -13,11 +13,54 @@ _ROOT = Path(__file__).parent
 
 #: Query name to the .sql file that states its result.
 ORACLE_FILES = {
+    "current_issues": "plans/current_issues.sql",
+    "joined_custom_values": "plans/joined_custom_values.sql",
+    "sanitized_field_names": "plans/sanitized_field_names.sql",
+    "user_display_names": "plans/user_display_names.sql",
+    "project_status_names": "plans/project_status_names.sql",
+    "issue_counts_by_project_status": "plans/issue_counts_by_project_status.sql",
+    "assignee_open_issues": "plans/assignee_open_issues.sql",
+    "field_tracker_links": "plans/field_tracker_links.sql",
+    "field_role_links": "plans/field_role_links.sql",
+    "permission_field_catalog": "plans/permission_field_catalog.sql",
+    "permission_matrix": "plans/permission_matrix.sql",
+    "source_integrity": "plans/source_integrity.sql",
 }
 
+#: Summaries of the matrix, stated over the matrix SQL: (status filter, query name).
+_SUMMARIES = {
+    "summary_all_statuses": "",
+    "summary_open_statuses": "AND s_closed = 0",
+    "summary_open_closed_diff": None,
+    "summary_closed_statuses": "AND s_closed = 1",
+}
+
+_SUMMARY = """
+SELECT DISTINCT tracker, field, role, rule_precedence,
+       CASE rule_precedence WHEN 0 THEN 'disabled' WHEN 1 THEN 'hidden' WHEN 2 THEN 'readonly'
+                            WHEN 3 THEN 'required' WHEN 4 THEN 'optional' END AS rule
+FROM (SELECT tracker, field, role, max(rule_precedence) AS rule_precedence
+      FROM matrix WHERE r_name IS NOT NULL AND lower(r_name) <> 'admin' {filter}
+      GROUP BY r_id, t_id, f_type, f_id, tracker, field, role) AS best"""
+
 
 def _load() -> dict[str, str]:
-    return {name: (_ROOT / rel).read_text() for name, rel in ORACLE_FILES.items()}
+    out = {name: (_ROOT / rel).read_text() for name, rel in ORACLE_FILES.items()}
+    matrix = out["permission_matrix"].strip()
+    for name, status_filter in _SUMMARIES.items():
+        if status_filter is not None:
+            out[name] = f"WITH matrix AS ({matrix})" + _SUMMARY.format(filter=status_filter)
+    open_sql = _SUMMARY.format(filter="AND s_closed = 0")
+    closed_sql = _SUMMARY.format(filter="AND s_closed = 1")
+    out["summary_open_closed_diff"] = (
+        f"WITH matrix AS ({matrix}), o AS ({open_sql}), c AS ({closed_sql})\n"
+        "SELECT o.tracker, o.field, o.role, o.rule AS open_rule, c.rule AS closed_rule\n"
+        "FROM o JOIN c ON o.tracker = c.tracker AND o.field = c.field AND o.role = c.role\n"
+        "WHERE o.rule_precedence <> c.rule_precedence")
+    out["rule_counts_by_role"] = (
+        f"WITH matrix AS ({matrix})\n"
+        "SELECT r_id, r_name, rule, count(*) AS cells FROM matrix GROUP BY r_id, r_name, rule")
+    return out
 
 
 ORACLE_SQL = _load()
