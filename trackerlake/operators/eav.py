@@ -74,10 +74,15 @@ def pivot_custom_values(custom_values: DataFrame, columns: Sequence[dict],
             .groupBy(F.col(owner).alias(key_name))
             .agg(F.collect_set(F.struct(F.col("custom_field_id").alias("field"),
                                         F.col("id"), F.col("value"))).alias("cells")))
-    projected = [F.col(key_name)]
-    for spec in columns:
+    # Three projections, each referring to the previous one's columns more than
+    # once, so the optimizer keeps them apart: every field's values are sorted
+    # and joined once, then parsed once, and the generated code stays small.
+    values = [F.col(key_name)]
+    for i, spec in enumerate(columns):
         field_id = int(spec["field_id"])
         cells = F.filter(F.col("cells"), lambda c, fid=field_id: c["field"] == F.lit(fid))
-        raw = _joined(_sorted_values(cells))
-        projected.append(cast_custom_value(raw, spec["column_type"]).alias(spec["column_name"]))
-    return sets.select(projected)
+        values.append(_sorted_values(cells).alias(f"_v{i}"))
+    joined = [F.col(key_name)] + [_joined(F.col(f"_v{i}")).alias(f"_r{i}") for i in range(len(columns))]
+    typed = [F.col(key_name)] + [cast_custom_value(F.col(f"_r{i}"), spec["column_type"]).alias(spec["column_name"])
+                                 for i, spec in enumerate(columns)]
+    return sets.select(values).select(joined).select(typed)
