@@ -32,6 +32,13 @@ def _joined(values: Column) -> Column:
     return F.when(F.size(values) > 0, F.array_join(values, ","))
 
 
+def _field_is(field_id: int):
+    """A one-argument predicate on a cell struct; Spark reads a two-argument lambda as (element, index)."""
+    def predicate(cell: Column) -> Column:
+        return cell["field"] == F.lit(field_id)
+    return predicate
+
+
 def value_sets(custom_values: DataFrame, keys: Sequence[str] = OWNER_KEYS) -> DataFrame:
     """One row per ``keys`` group with ``cells``: the distinct (id, value) pairs of the group."""
     return (custom_values
@@ -80,7 +87,7 @@ def pivot_custom_values(custom_values: DataFrame, columns: Sequence[dict],
     values = [F.col(key_name)]
     for i, spec in enumerate(columns):
         field_id = int(spec["field_id"])
-        cells = F.filter(F.col("cells"), lambda c, fid=field_id: c["field"] == F.lit(fid))
+        cells = F.filter(F.col("cells"), _field_is(field_id))
         values.append(_sorted_values(cells).alias(f"_v{i}"))
     joined = [F.col(key_name)] + [_joined(F.col(f"_v{i}")).alias(f"_r{i}") for i in range(len(columns))]
     typed = [F.col(key_name)] + [cast_custom_value(F.col(f"_r{i}"), spec["column_type"]).alias(spec["column_name"])
