@@ -345,3 +345,9 @@ def stream_custom_values_pivot(spark: SparkSession, source: str) -> DataFrame:
     """Streams the custom values of ``source`` into the issue custom-value pivot."""
     from trackerlake.streaming.upserts import stream_custom_values_pivot as run
     return run(spark, source, _stream_target(spark, source, "custom_values_pivot"))
+
+
+def custom_value_owner_integrity(spark: SparkSession, source: str) -> DataFrame:
+    """Custom value rows per owner type whose owner has no row in its table."""
+    from trackerlake.plans.integrity import custom_value_owner_integrity as owner_integrity
+    return owner_integrity(_tables(spark, source))

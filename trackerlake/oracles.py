@@ -25,6 +25,7 @@ ORACLE_FILES = {
     "permission_field_catalog": "plans/permission_field_catalog.sql",
     "permission_matrix": "plans/permission_matrix.sql",
     "source_integrity": "plans/source_integrity.sql",
+    "custom_value_owner_integrity": "plans/custom_value_owner_integrity.sql",
 }
 
 #: Summaries of the matrix, stated over the matrix SQL: (status filter, query name).

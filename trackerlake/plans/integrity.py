@@ -96,3 +96,32 @@ def source_integrity(tables: Tables) -> DataFrame:
                   .select("child_table", "child_column", "parent_table",
                           F.coalesce(F.col("checked_rows"), F.lit(0)).cast("long").alias("checked_rows"),
                           F.coalesce(F.col("dangling_rows"), F.lit(0)).cast("long").alias("dangling_rows")))
+
+
+#: Owner table of each custom value type, compared ignoring case; other types have no owner table.
+OWNER_TABLES = {"issue": "issues", "project": "projects", "version": "versions", "principal": "users"}
+
+
+def custom_value_owner_integrity(tables: Tables) -> DataFrame:
+    """Per customized_type as stored: value rows, and those whose owner id has no owner row.
+
+    Copies of a value row count once. Issues count by their current version.
+    A type with no owner table (such as TimeEntry) has ``owner_table`` NULL and
+    is counted but not checked.
+    """
+    values = tables["custom_values"].select("id", "customized_type", "customized_id").distinct()
+    owners = None
+    for folded, table in OWNER_TABLES.items():
+        frame = current_issues(tables) if table == "issues" else tables[table]
+        part = frame.select(F.lit(folded).alias("_type"), F.col("id").alias("_owner")).distinct()
+        owners = part if owners is None else owners.unionByName(part)
+    owner_table = None
+    for folded, table in OWNER_TABLES.items():
+        cond = F.lower(F.col("customized_type")) == F.lit(folded)
+        owner_table = (F.when if owner_table is None else owner_table.when)(cond, F.lit(table))
+    matched = (values.withColumn("owner_table", owner_table)
+                     .join(owners, (F.lower(F.col("customized_type")) == F.col("_type"))
+                           & (F.col("customized_id") == F.col("_owner")), "left"))
+    return matched.groupBy("customized_type", "owner_table").agg(
+        F.count(F.lit(1)).alias("value_rows"),
+        F.count(F.when(F.col("owner_table").isNotNull() & F.col("_owner").isNull(), 1)).alias("dangling_rows"))
