@@ -148,9 +148,12 @@ def _prefix_before(df: DataFrame, group: Column, order: str, weight: str) -> Dat
     totals = blocked.groupBy("_group", "_block").agg(F.sum(weight).alias("_block_total"))
     earlier = Window.partitionBy("_group").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("_earlier", F.coalesce(F.sum("_block_total").over(earlier), F.lit(0)))
-    return (blocked.join(totals.select("_group", "_block", "_earlier"), ["_group", "_block"], "inner")
-                   .withColumn("before", F.col("_earlier") + F.col("_in_block"))
-                   .drop("_group", "_block", "_in_block", "_earlier"))
+    totals = totals.select(F.col("_group").alias("_t_group"), F.col("_block").alias("_t_block"), "_earlier")
+    # NULL is a group of its own (the roots), so the groups are matched null-safely.
+    matched = blocked.join(totals, F.col("_group").eqNullSafe(F.col("_t_group"))
+                           & (F.col("_block") == F.col("_t_block")), "inner")
+    return (matched.withColumn("before", F.col("_earlier") + F.col("_in_block"))
+                   .drop("_group", "_block", "_t_group", "_t_block", "_in_block", "_earlier"))
 
 
 def nested_set_bounds(paths: DataFrame) -> DataFrame:
@@ -163,8 +166,8 @@ def nested_set_bounds(paths: DataFrame) -> DataFrame:
     nodes = (paths.select("id", "root_id", "path",
                           F.when(F.size("path") > 1, F.element_at("path", -2)).alias("parent_id"))
                   .join(sizes, "id", "inner"))
-    # Roots are siblings of one another: their group key is a constant.
-    group = F.coalesce(F.col("parent_id").cast("string"), F.lit("root"))
+    # Roots are siblings of one another: their NULL parent ids form one group.
+    group = F.col("parent_id")
     with_before = _prefix_before(nodes, group, "id", "size")
     weights = with_before.select(F.col("id").alias("_anc"), (2 * F.col("before") + 1).alias("_w"))
     lft = (paths.select("id", F.explode("path").alias("_anc"))

@@ -35,8 +35,14 @@ SUMMARY_COLUMNS = ("tracker", "field", "role", "rule_precedence", "rule")
 
 
 def standard_fields(spark: SparkSession) -> DataFrame:
-    """The built-in issue fields with their required flag, position and disable bit."""
-    return spark.createDataFrame(list(STANDARD_FIELDS), STANDARD_FIELDS_SCHEMA)
+    """The built-in issue fields with their required flag, position and disable bit.
+
+    Built as an inline relation of literals, so it costs no data transfer from Python.
+    """
+    rows = [F.struct(*[F.lit(value).cast(field.dataType).alias(field.name)
+                       for value, field in zip(row, STANDARD_FIELDS_SCHEMA.fields)])
+            for row in STANDARD_FIELDS]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def _is_issue_field(type_col: Column) -> Column:
@@ -88,7 +94,8 @@ def _standard_bits() -> Column:
                      for fid, _, _, _, bit in STANDARD_FIELDS if bit > 0])
 
 
-def disabled_fields_by_tracker(spark: SparkSession, trackers: DataFrame, custom_fields: DataFrame) -> DataFrame:
+def disabled_fields_by_tracker(spark: SparkSession, trackers: DataFrame, custom_fields: DataFrame,
+                               catalog: DataFrame | None = None) -> DataFrame:
     """(tracker_id, f_type, f_id) of every field a tracker switches off.
 
     A standard field is off when the tracker's ``fields_bits`` has its bit set
@@ -100,7 +107,9 @@ def disabled_fields_by_tracker(spark: SparkSession, trackers: DataFrame, custom_
                         F.explode(F.filter(_standard_bits(),
                                            lambda s: (F.col("fields_bits").bitwiseAND(s["bit"])) != 0)).alias("s"))
                 .select("tracker_id", F.lit("standard").alias("f_type"), F.col("s.f_id").alias("f_id")))
-    catalog = permission_field_catalog(spark, custom_fields).filter(F.col("f_type") == "custom")
+    if catalog is None:
+        catalog = permission_field_catalog(spark, custom_fields)
+    catalog = catalog.filter(F.col("f_type") == "custom")
     links = field_tracker_links(custom_fields).select(
         F.col("custom_field_id").alias("_link_field"), F.col("tracker_id").alias("_link_tracker"))
     custom = (trackers.select(F.col("id").alias("tracker_id"))
@@ -111,10 +120,12 @@ def disabled_fields_by_tracker(spark: SparkSession, trackers: DataFrame, custom_
     return standard.unionByName(custom)
 
 
-def hidden_fields_by_role(spark: SparkSession, roles: DataFrame, custom_fields: DataFrame) -> DataFrame:
+def hidden_fields_by_role(spark: SparkSession, roles: DataFrame, custom_fields: DataFrame,
+                          catalog: DataFrame | None = None) -> DataFrame:
     """(role_id, f_id) of issue custom fields not visible to all that a role is not linked to."""
-    catalog = permission_field_catalog(spark, custom_fields).filter(
-        (F.col("f_type") == "custom") & (F.col("visible") == 0))
+    if catalog is None:
+        catalog = permission_field_catalog(spark, custom_fields)
+    catalog = catalog.filter((F.col("f_type") == "custom") & (F.col("visible") == 0))
     links = field_role_links(custom_fields).select(
         F.col("custom_field_id").alias("_link_field"), F.col("role_id").alias("_link_role"))
     return (roles.select(F.col("id").alias("role_id"))
@@ -124,7 +135,7 @@ def hidden_fields_by_role(spark: SparkSession, roles: DataFrame, custom_fields:
                   "left_anti"))
 
 
-def workflow_rule_overrides(spark: SparkSession, tables: Tables) -> DataFrame:
+def workflow_rule_overrides(spark: SparkSession, tables: Tables, catalog: DataFrame | None = None) -> DataFrame:
     """The one workflow permission rule that applies to each cell that has any.
 
     Permission rows with a rule, for known roles, trackers and statuses, name a
@@ -136,7 +147,8 @@ def workflow_rule_overrides(spark: SparkSession, tables: Tables) -> DataFrame:
     for table, key in (("project_roles", "role_id"), ("trackers", "tracker_id"),
                        ("issue_statuses", "old_status_id")):
         wf = wf.join(tables[table].select(F.col("id").alias(key)), key, "left_semi")
-    catalog = permission_field_catalog(spark, tables["custom_fields"])
+    if catalog is None:
+        catalog = permission_field_catalog(spark, tables["custom_fields"])
     std = catalog.filter(F.col("f_type") == "standard").select(
         "f_type", "f_id", F.lower(F.col("f_name")).alias("_name"))
     custom = catalog.filter(F.col("f_type") == "custom").select("f_type", "f_id")
@@ -165,11 +177,11 @@ def permission_matrix(spark: SparkSession, tables: Tables) -> DataFrame:
         F.col("is_closed").alias("s_closed"))
     catalog = permission_field_catalog(spark, tables["custom_fields"])
 
-    disabled = disabled_fields_by_tracker(spark, tables["trackers"], tables["custom_fields"]).select(
+    disabled = disabled_fields_by_tracker(spark, tables["trackers"], tables["custom_fields"], catalog).select(
         F.col("tracker_id").alias("t_id"), "f_type", "f_id", F.lit(True).alias("_disabled"))
-    hidden = hidden_fields_by_role(spark, tables["project_roles"], tables["custom_fields"]).select(
+    hidden = hidden_fields_by_role(spark, tables["project_roles"], tables["custom_fields"], catalog).select(
         F.col("role_id").alias("r_id"), F.lit("custom").alias("f_type"), "f_id", F.lit(True).alias("_hidden"))
-    overrides = workflow_rule_overrides(spark, tables).select(
+    overrides = workflow_rule_overrides(spark, tables, catalog).select(
         F.col("role_id").alias("r_id"), F.col("tracker_id").alias("t_id"), F.col("status_id").alias("s_id"),
         "f_type", "f_id", F.col("rule").alias("_override"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackerlake.plans import reports as R
+from trackerlake.sources.concurrent import run_all
 from trackerlake.sources.tables import (Tables, _version_name, list_children, path_exists,
                                         publish_table)
 
@@ -30,12 +31,14 @@ def refresh_reports(tables: Tables, target: str) -> DataFrame:
     """
     spark = tables.spark
     folder = f"{target.rstrip('/')}/{_version_name()}"
-    rows = []
-    for name, build in R.REPORTS.items():
+    def write(name: str, report: DataFrame):
         location = f"{folder}/{name}"
-        build(tables).write.mode("errorifexists").parquet(location)
+        report.write.mode("errorifexists").parquet(location)
         written = spark.read.parquet(location)
-        rows.append((name, written.count(), len(written.columns)))
+        return (name, written.count(), len(written.columns))
+
+    reports = {name: build(tables) for name, build in R.REPORTS.items()}
+    rows = run_all([lambda n=name, df=df: write(n, df) for name, df in reports.items()])
     spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
         f"{folder}/{MANIFEST}")
     return spark.read.parquet(f"{folder}/{MANIFEST}")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trackerlake.sources.concurrent import run_all
 from trackerlake.sources.tables import list_children, path_exists, publish_table
 
 MANIFEST = "_manifest"
@@ -48,11 +49,12 @@ def snapshot_tables(tables: Mapping[str, DataFrame], root: str, label: str) -> D
     folder = f"{root.rstrip('/')}/{label}"
     if path_exists(spark, folder):
         raise FileExistsError(f"snapshot {folder} already exists")
-    rows = []
-    for name, df in tables.items():
+    def copy(name: str, df: DataFrame):
         location = f"{folder}/{name}"
         df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(location)
-        rows.append((label, name, spark.read.parquet(location).count()))
+        return (label, name, spark.read.parquet(location).count())
+
+    rows = run_all([lambda n=name, d=df: copy(n, d) for name, df in tables.items()])
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{MANIFEST}")
     return spark.read.parquet(f"{folder}/{MANIFEST}")
@@ -91,19 +93,16 @@ def restore_tables(spark: SparkSession, root: str, label: str | None = None,
     chosen = _pick_label(spark, root, label)
     folder = f"{root.rstrip('/')}/{chosen}"
     expected = {r["table_name"]: r["row_count"] for r in read_manifest(spark, root, chosen).collect()}
-    restored: dict[str, DataFrame] = {}
-    rows = []
-    for name, count in expected.items():
-        df = spark.read.parquet(f"{folder}/{name}")
-        got = df.count()
-        restored[name] = df
-        rows.append((chosen, name, got, got == count))
+    restored = {name: spark.read.parquet(f"{folder}/{name}") for name in expected}
+    counts = run_all([lambda df=df: df.count() for df in restored.values()])
+    rows = [(chosen, name, got, got == expected[name]) for name, got in zip(restored, counts)]
     bad = [r[1] for r in rows if not r[3]]
     if bad:
         raise SnapshotMismatch(f"snapshot {chosen}: row counts differ from the manifest for {bad}")
     if target is not None:
-        restored = {name: spark.read.parquet(publish_table(df, f"{target.rstrip('/')}/{name}"))
-                    for name, df in restored.items()}
+        locations = run_all([lambda n=name, df=df: publish_table(df, f"{target.rstrip('/')}/{n}")
+                             for name, df in restored.items()])
+        restored = {name: spark.read.parquet(loc) for name, loc in zip(list(restored), locations)}
     schema = "label string, table_name string, row_count bigint, matches boolean"
     return spark.createDataFrame(rows, schema), restored
 

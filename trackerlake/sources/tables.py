@@ -70,11 +70,26 @@ def _conform(df: DataFrame, schema: T.StructType, name: str) -> DataFrame:
     return df.select(columns)
 
 
+# Stored schemas already read, by (application, path, modification time, length).
+_STORED: dict[tuple, T.StructType] = {}
+
+
+def stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema stored in a Parquet dataset's footers, read once per version of the path."""
+    fs, jpath = _fs(spark, path)
+    status = fs.getFileStatus(jpath)
+    key = (spark.sparkContext.applicationId, path, status.getModificationTime(), status.getLen())
+    if key not in _STORED:
+        _STORED[key] = spark.read.parquet(path).schema
+    return _STORED[key]
+
+
 def read_table(spark: SparkSession, source: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """One source table with exactly its declared columns and types."""
     declared = schema if schema is not None else SOURCE_SCHEMAS[name]
-    return _conform(spark.read.parquet(table_path(source, name)), declared, name)
+    path = table_path(source, name)
+    return _conform(spark.read.schema(stored_schema(spark, path)).parquet(path), declared, name)
 
 
 class Tables(Mapping):
