@@ -26,6 +26,15 @@ ORACLE_FILES = {
     "permission_matrix": "plans/permission_matrix.sql",
     "source_integrity": "plans/source_integrity.sql",
     "custom_value_owner_integrity": "plans/custom_value_owner_integrity.sql",
+    "workflow_rule_overrides": "plans/workflow_rule_overrides.sql",
+    "disabled_fields_by_tracker": "plans/disabled_fields_by_tracker.sql",
+    "hidden_fields_by_role": "plans/hidden_fields_by_role.sql",
+    "report_dropped_issues": "plans/report_dropped_issues.sql",
+    "load_tables": "plans/load_tables.sql",
+    "issue_multi_values": "plans/issue_multi_values.sql",
+    "issue_tree_sizes": "plans/issue_tree_sizes.sql",
+    "unreachable_issues": "plans/unreachable_issues.sql",
+    "issue_subtree_totals": "plans/issue_subtree_totals.sql",
 }
 
 #: Summaries of the matrix, stated over the matrix SQL: (status filter, query name).
