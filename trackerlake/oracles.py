@@ -35,6 +35,11 @@ ORACLE_FILES = {
     "issue_tree_sizes": "plans/issue_tree_sizes.sql",
     "unreachable_issues": "plans/unreachable_issues.sql",
     "issue_subtree_totals": "plans/issue_subtree_totals.sql",
+    "issue_root_paths": "plans/issue_root_paths.sql",
+    "rebuild_nested_set": "plans/rebuild_nested_set.sql",
+    "nested_set_drift": "plans/nested_set_drift.sql",
+    "rebuild_project_nested_set": "plans/rebuild_project_nested_set.sql",
+    "values_on_disabled_fields": "plans/values_on_disabled_fields.sql",
 }
 
 #: Summaries of the matrix, stated over the matrix SQL: (status filter, query name).
@@ -67,6 +72,15 @@ def _load() -> dict[str, str]:
         "SELECT o.tracker, o.field, o.role, o.rule AS open_rule, c.rule AS closed_rule\n"
         "FROM o JOIN c ON o.tracker = c.tracker AND o.field = c.field AND o.role = c.role\n"
         "WHERE o.rule_precedence <> c.rule_precedence")
+    references = (_ROOT / "plans/field_references.sql").read_text()
+    out["user_field_references"] = references.format(
+        format="user", what="user's display name", id_col="user_id", name_col="display_name",
+        name_expr="CASE WHEN t.login = '' THEN t.lastname ELSE t.login END", table="users")
+    out["version_field_references"] = references.format(
+        format="version", what="version's name", id_col="version_id", name_col="version_name",
+        name_expr="t.name", table="versions")
+    missing = (_ROOT / "plans/issue_required_fields_missing.sql").read_text()
+    out["issue_required_fields_missing"] = f"WITH matrix AS ({matrix})\n" + missing.split("\n", 2)[2]
     out["rule_counts_by_role"] = (
         f"WITH matrix AS ({matrix})\n"
         "SELECT r_id, r_name, rule, count(*) AS cells FROM matrix GROUP BY r_id, r_name, rule")
