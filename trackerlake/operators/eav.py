@@ -4,10 +4,10 @@
 row per value; a multi-valued field repeats its (owner, field) once per value.
 Rows with the same ``id`` are copies and count once.
 
-The operators here group by owner and field in a single shuffle. Values are
-gathered with ``collect_set`` of (id, value) pairs: the set drops copies of a row
-already in the map-side partial aggregate, so a burst of repeated rows never
-reaches one reducer, while equal values of different rows are all kept.
+Values are gathered per owner and field with ``collect_set`` of (id, value)
+pairs: the set drops copies of a row already in the map-side partial
+aggregate, so a burst of repeated rows never reaches one reducer, while equal
+values of different rows are all kept.
 """
 
 from __future__ import annotations
@@ -32,13 +32,6 @@ def _joined(values: Column) -> Column:
     return F.when(F.size(values) > 0, F.array_join(values, ","))
 
 
-def _field_is(field_id: int):
-    """A one-argument predicate on a cell struct; Spark reads a two-argument lambda as (element, index)."""
-    def predicate(cell: Column) -> Column:
-        return cell["field"] == F.lit(field_id)
-    return predicate
-
-
 def value_sets(custom_values: DataFrame, keys: Sequence[str] = OWNER_KEYS) -> DataFrame:
     """One row per ``keys`` group with ``cells``: the distinct (id, value) pairs of the group."""
     return (custom_values
@@ -73,23 +66,18 @@ def pivot_custom_values(custom_values: DataFrame, columns: Sequence[dict],
     cell is the field's joined value parsed as ``column_type``, NULL if the owner
     has none. Owners whose values all belong to unplanned fields still get a row.
 
-    The whole pivot is one aggregation by owner: its (field, id, value) set is
-    filtered per column inside the row, so no per-field shuffle and no pivot
-    value discovery job are needed.
+    Values are first joined per (owner, field), which drops copies map-side and
+    spreads one owner's fields over many tasks; each owner then gathers a map
+    of at most one entry per field, so no task ever holds all raw values of a
+    hot owner. The cells are plain map lookups, with no pivot value discovery.
     """
-    sets = (custom_values
-            .groupBy(F.col(owner).alias(key_name))
-            .agg(F.collect_set(F.struct(F.col("custom_field_id").alias("field"),
-                                        F.col("id"), F.col("value"))).alias("cells")))
-    # Three projections, each referring to the previous one's columns more than
-    # once, so the optimizer keeps them apart: every field's values are sorted
-    # and joined once, then parsed once, and the generated code stays small.
-    values = [F.col(key_name)]
-    for i, spec in enumerate(columns):
-        field_id = int(spec["field_id"])
-        cells = F.filter(F.col("cells"), _field_is(field_id))
-        values.append(_sorted_values(cells).alias(f"_v{i}"))
-    joined = [F.col(key_name)] + [_joined(F.col(f"_v{i}")).alias(f"_r{i}") for i in range(len(columns))]
+    joined = (value_sets(custom_values, (owner, "custom_field_id"))
+              .select(F.col(owner), F.col("custom_field_id"),
+                      _joined(_sorted_values(F.col("cells"))).alias("value")))
+    by_owner = (joined.groupBy(F.col(owner).alias(key_name))
+                      .agg(F.map_from_entries(F.collect_list(F.struct("custom_field_id", "value"))).alias("_m")))
+    raw = [F.col(key_name)] + [F.col("_m").getItem(F.lit(int(spec["field_id"])).cast("long")).alias(f"_r{i}")
+                               for i, spec in enumerate(columns)]
     typed = [F.col(key_name)] + [cast_custom_value(F.col(f"_r{i}"), spec["column_type"]).alias(spec["column_name"])
                                  for i, spec in enumerate(columns)]
-    return sets.select(values).select(joined).select(typed)
+    return by_owner.select(raw).select(typed)

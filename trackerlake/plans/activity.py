@@ -56,7 +56,7 @@ def values_on_disabled_fields(spark: SparkSession, tables: Tables) -> DataFrame:
                 .filter(F.col("f_type") == F.lit("custom"))
                 .select("tracker_id", F.col("f_id").alias("custom_field_id")))
     hits = (values.join(issues, "issue_id", "inner")
-                  .join(F.broadcast(disabled), ["tracker_id", "custom_field_id"], "inner"))
+                  .join(disabled, ["tracker_id", "custom_field_id"], "inner"))
     return (hits.groupBy("issue_id", "custom_field_id")
                 .agg(F.first("tracker_id").alias("tracker_id"), F.min("raw_value").alias("raw_value"))
                 .select("issue_id", "tracker_id", "custom_field_id", "raw_value"))
@@ -65,15 +65,16 @@ def values_on_disabled_fields(spark: SparkSession, tables: Tables) -> DataFrame:
 def issue_required_fields_missing(spark: SparkSession, tables: Tables) -> DataFrame:
     """Current issues lacking a value for a custom field some non-admin role must fill in.
 
-    The required cells come from the permission matrix (a fixed-size config
-    product) and are broadcast; each issue is matched to the cells of its
-    tracker and status, and the values it has are removed with an anti-join.
+    The required cells come from the permission matrix (a product of
+    configuration tables, small enough for Spark to broadcast); each issue is
+    matched to the cells of its tracker and status, and the values it has are
+    removed with an anti-join.
     """
     required = P.required_custom_cells(P.permission_matrix(spark, tables)).select(
         F.col("t_id").alias("tracker_id"), F.col("s_id").alias("status_id"),
         F.col("f_id").alias("custom_field_id"), "requiring_roles")
     issues = current_issues(tables).select(F.col("id").alias("issue_id"), "tracker_id", "status_id")
-    wanted = issues.join(F.broadcast(required), ["tracker_id", "status_id"], "inner")
+    wanted = issues.join(required, ["tracker_id", "status_id"], "inner")
     filled = (_issue_values(spark, tables).filter(~is_blank(F.col("raw_value")))
               .select(F.col("customized_id").alias("issue_id"), "custom_field_id"))
     return (wanted.join(filled, ["issue_id", "custom_field_id"], "left_anti")

@@ -61,7 +61,7 @@ def issue_subtree_totals(tables: Tables) -> DataFrame:
     issues = current_issues(tables).select("id", "estimated_hours", "status_id")
     open_ids = tables["issue_statuses"].filter(F.col("is_closed") == 0).select(
         F.col("id").alias("status_id"), F.lit(1).alias("_open"))
-    issues = issues.join(F.broadcast(open_ids), "status_id", "left")
+    issues = issues.join(open_ids, "status_id", "left")
     paths = issue_root_paths(tables).join(issues, "id", "inner")
     pairs = paths.select("id", "estimated_hours", F.coalesce(F.col("_open"), F.lit(0)).alias("_open"),
                          F.explode("path").alias("ancestor"))

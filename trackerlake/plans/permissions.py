@@ -10,8 +10,10 @@ A cell's rule is the first that applies of:
 5. ``optional``.
 
 Summaries take the most permissive rule over a set of statuses. All inputs are
-configuration tables (tens of rows each, a few thousand workflow rows), so
-every join here is broadcast; the matrix is their product by definition.
+configuration tables (tens of rows each, a few thousand workflow rows). The
+matrix is the product of four of them by definition; the sides of each cross
+join are broadcast only after a bounded row count proves them small, and the
+equi-joins are left to Spark's size statistics and adaptive execution.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from trackerlake.functions.labels import precedence_rule, rule_precedence, sort_label
 from trackerlake.functions.values import parse_long
+from trackerlake.operators.sizing import bounded_broadcast, bounded_broadcast_all
 from trackerlake.sources.schemas import STANDARD_FIELDS, STANDARD_FIELDS_SCHEMA
 from trackerlake.sources.tables import Tables
 
@@ -107,14 +110,16 @@ def disabled_fields_by_tracker(spark: SparkSession, trackers: DataFrame, custom_
                         F.explode(F.filter(_standard_bits(),
                                            lambda s: (F.col("fields_bits").bitwiseAND(s["bit"])) != 0)).alias("s"))
                 .select("tracker_id", F.lit("standard").alias("f_type"), F.col("s.f_id").alias("f_id")))
+    checked = catalog is not None
     if catalog is None:
         catalog = permission_field_catalog(spark, custom_fields)
-    catalog = catalog.filter(F.col("f_type") == "custom")
+    catalog = catalog.filter(F.col("f_type") == "custom").select("f_type", "f_id")
+    catalog = catalog if checked else bounded_broadcast(catalog)
     links = field_tracker_links(custom_fields).select(
         F.col("custom_field_id").alias("_link_field"), F.col("tracker_id").alias("_link_tracker"))
     custom = (trackers.select(F.col("id").alias("tracker_id"))
-              .crossJoin(F.broadcast(catalog.select("f_type", "f_id")))
-              .join(F.broadcast(links),
+              .crossJoin(catalog)
+              .join(links,
                     (F.col("tracker_id") == F.col("_link_tracker")) & (F.col("f_id") == F.col("_link_field")),
                     "left_anti"))
     return standard.unionByName(custom)
@@ -123,14 +128,16 @@ def disabled_fields_by_tracker(spark: SparkSession, trackers: DataFrame, custom_
 def hidden_fields_by_role(spark: SparkSession, roles: DataFrame, custom_fields: DataFrame,
                           catalog: DataFrame | None = None) -> DataFrame:
     """(role_id, f_id) of issue custom fields not visible to all that a role is not linked to."""
+    checked = catalog is not None
     if catalog is None:
         catalog = permission_field_catalog(spark, custom_fields)
-    catalog = catalog.filter((F.col("f_type") == "custom") & (F.col("visible") == 0))
+    catalog = catalog.filter((F.col("f_type") == "custom") & (F.col("visible") == 0)).select("f_id")
+    catalog = catalog if checked else bounded_broadcast(catalog)
     links = field_role_links(custom_fields).select(
         F.col("custom_field_id").alias("_link_field"), F.col("role_id").alias("_link_role"))
     return (roles.select(F.col("id").alias("role_id"))
-            .crossJoin(F.broadcast(catalog.select("f_id")))
-            .join(F.broadcast(links),
+            .crossJoin(catalog)
+            .join(links,
                   (F.col("role_id") == F.col("_link_role")) & (F.col("f_id") == F.col("_link_field")),
                   "left_anti"))
 
@@ -152,8 +159,8 @@ def workflow_rule_overrides(spark: SparkSession, tables: Tables, catalog: DataFr
     std = catalog.filter(F.col("f_type") == "standard").select(
         "f_type", "f_id", F.lower(F.col("f_name")).alias("_name"))
     custom = catalog.filter(F.col("f_type") == "custom").select("f_type", "f_id")
-    by_name = wf.join(F.broadcast(std), F.lower(wf["field_name"]) == std["_name"], "inner").drop("_name")
-    by_id = wf.join(F.broadcast(custom), parse_long(wf["field_name"]) == custom["f_id"], "inner")
+    by_name = wf.join(std, F.lower(wf["field_name"]) == std["_name"], "inner").drop("_name")
+    by_id = wf.join(custom, parse_long(wf["field_name"]) == custom["f_id"], "inner")
     hits = by_name.unionByName(by_id).select(
         "role_id", "tracker_id", F.col("old_status_id").alias("status_id"), "f_type", "f_id",
         F.struct(rule_precedence(F.col("rule")).alias("rank"), F.col("rule")).alias("_hit"))
@@ -176,6 +183,8 @@ def permission_matrix(spark: SparkSession, tables: Tables) -> DataFrame:
         F.col("position").alias("s_pos"), F.col("id").alias("s_id"), F.col("name").alias("s_name"),
         F.col("is_closed").alias("s_closed"))
     catalog = permission_field_catalog(spark, tables["custom_fields"])
+    # The sides of the cross joins below, each checked to be small before it is broadcast.
+    trackers, statuses, catalog = bounded_broadcast_all([trackers, statuses, catalog])
 
     disabled = disabled_fields_by_tracker(spark, tables["trackers"], tables["custom_fields"], catalog).select(
         F.col("tracker_id").alias("t_id"), "f_type", "f_id", F.lit(True).alias("_disabled"))
@@ -185,11 +194,10 @@ def permission_matrix(spark: SparkSession, tables: Tables) -> DataFrame:
         F.col("role_id").alias("r_id"), F.col("tracker_id").alias("t_id"), F.col("status_id").alias("s_id"),
         "f_type", "f_id", F.col("rule").alias("_override"))
 
-    grid = (roles.crossJoin(F.broadcast(trackers)).crossJoin(F.broadcast(statuses))
-                 .crossJoin(F.broadcast(catalog)))
-    cells = (grid.join(F.broadcast(disabled), ["t_id", "f_type", "f_id"], "left")
-                 .join(F.broadcast(hidden), ["r_id", "f_type", "f_id"], "left")
-                 .join(F.broadcast(overrides), ["r_id", "t_id", "s_id", "f_type", "f_id"], "left"))
+    grid = roles.crossJoin(trackers).crossJoin(statuses).crossJoin(catalog)
+    cells = (grid.join(disabled, ["t_id", "f_type", "f_id"], "left")
+                 .join(hidden, ["r_id", "f_type", "f_id"], "left")
+                 .join(overrides, ["r_id", "t_id", "s_id", "f_type", "f_id"], "left"))
     rule = (F.when(F.col("_disabled"), F.lit("disabled"))
              .when(F.col("_hidden"), F.lit("hidden"))
              .when(F.col("_override").isNotNull(), F.col("_override"))

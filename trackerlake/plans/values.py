@@ -28,7 +28,7 @@ def typed_custom_values(spark: SparkSession, custom_values: DataFrame, custom_fi
     planned = columns_frame(spark, plan_rows(custom_fields))
     joined = eav.joined_custom_values(custom_values)
     matched = joined.join(
-        F.broadcast(planned),
+        planned,
         (joined["custom_field_id"] == planned["field_id"])
         & (F.lower(joined["customized_type"]) == planned["customized_type"]),
         "inner")
@@ -66,7 +66,7 @@ def custom_value_cast_failures(spark: SparkSession, custom_values: DataFrame,
     counts = (typed.groupBy("custom_field_id", "column_type")
                    .agg(F.count(F.when(checked, 1)).alias("checked"),
                         F.count(F.when(failed, 1)).alias("failures")))
-    return (counts.join(F.broadcast(names), "custom_field_id", "left")
+    return (counts.join(names, "custom_field_id", "left")
                   .select("custom_field_id", "field_name", "column_type", "checked", "failures"))
 
 
@@ -92,7 +92,7 @@ def issue_multi_values(spark: SparkSession, custom_values: DataFrame, custom_fie
     issue_values = custom_values.filter(
         (F.lower(F.col("customized_type")) == F.lit("issue"))
         & F.col("custom_field_id").isin(multi_ids))
-    issue_values = issue_values.join(F.broadcast(flags), "custom_field_id", "left_semi")
+    issue_values = issue_values.join(flags, "custom_field_id", "left_semi")
     sets = eav.value_sets(issue_values, ("customized_id", "custom_field_id"))
     return sets.select("customized_id", "custom_field_id",
                        eav._sorted_values(F.col("cells")).alias("values"))
