@@ -76,7 +76,7 @@ def pivot_custom_values(custom_values: DataFrame, columns: Sequence[dict],
                       _joined(_sorted_values(F.col("cells"))).alias("value")))
     by_owner = (joined.groupBy(F.col(owner).alias(key_name))
                       .agg(F.map_from_entries(F.collect_list(F.struct("custom_field_id", "value"))).alias("_m")))
-    raw = [F.col(key_name)] + [F.col("_m").getItem(F.lit(int(spec["field_id"])).cast("long")).alias(f"_r{i}")
+    raw = [F.col(key_name)] + [F.try_element_at(F.col("_m"), F.lit(int(spec["field_id"])).cast("long")).alias(f"_r{i}")
                                for i, spec in enumerate(columns)]
     typed = [F.col(key_name)] + [cast_custom_value(F.col(f"_r{i}"), spec["column_type"]).alias(spec["column_name"])
                                  for i, spec in enumerate(columns)]
