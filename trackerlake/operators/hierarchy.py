@@ -77,23 +77,16 @@ def walk_forest(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_
     state = links.select(
         "id", F.col("parent_id").alias("next"), F.array(F.col("id")).alias("seg"),
         F.when(F.col("parent_id").isNull(), F.lit("root")).alias("status"))
-    state, seen = _write_round(state, folder, 0)
+    # Round 0 already makes the first jump, against the initial state itself.
+    first = _jump(state.filter(F.col("status").isNull()), state)
+    state, seen = _write_round(state.filter(F.col("status").isNotNull()).unionByName(first), folder, 0)
     resolved = [state.filter(F.col("status").isNotNull())]
     pending = state.filter(F.col("status").isNull())
     longest = seen["longest"] or 0
     round_no = 0
     while seen["pending"]:
         round_no += 1
-        latest = _union([*resolved, pending])
-        tops = latest.select(F.col("id").alias("_top"), F.col("next").alias("_next"),
-                             F.col("seg").alias("_seg"), F.col("status").alias("_status"))
-        stepped = pending.join(tops, F.col("next") == F.col("_top"), "left")
-        seg = F.when(F.col("_top").isNull(), F.col("seg")).otherwise(F.concat(F.col("_seg"), F.col("seg")))
-        status = (F.when(F.col("_top").isNull(), F.lit("orphan"))
-                   .when(F.col("_status").isNotNull(), F.col("_status"))
-                   .when(F.size(F.array_distinct(seg)) < F.size(seg), F.lit("cycle")))
-        stepped = stepped.select("id", F.col("_next").alias("next"), seg.alias("seg"), status.alias("status"))
-        state, seen = _write_round(stepped, folder, round_no)
+        state, seen = _write_round(_jump(pending, _union([*resolved, pending])), folder, round_no)
         resolved.append(state.filter(F.col("status").isNotNull()))
         pending = state.filter(F.col("status").isNull())
         longest = max(longest, seen["longest"] or 0)
@@ -102,6 +95,18 @@ def walk_forest(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_
     return _union(resolved).select("id", "status", "seg")
 
 
+def _jump(pending: DataFrame, latest: DataFrame) -> DataFrame:
+    """One pointer jump: each pending node prepends the segment of the node it points past."""
+    tops = latest.select(F.col("id").alias("_top"), F.col("next").alias("_next"),
+                         F.col("seg").alias("_seg"), F.col("status").alias("_status"))
+    stepped = pending.join(tops, F.col("next") == F.col("_top"), "left")
+    seg = F.when(F.col("_top").isNull(), F.col("seg")).otherwise(F.concat(F.col("_seg"), F.col("seg")))
+    status = (F.when(F.col("_top").isNull(), F.lit("orphan"))
+               .when(F.col("_status").isNotNull(), F.col("_status"))
+               .when(F.size(F.array_distinct(seg)) < F.size(seg), F.lit("cycle")))
+    return stepped.select("id", F.col("_next").alias("next"), seg.alias("seg"), status.alias("status"))
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for frame in frames[1:]:
