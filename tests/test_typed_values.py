@@ -74,3 +74,31 @@ def test_typed_values_match_python_parse(spark, data_dir, size):
         assert (r["column_name"], r["raw_value"]) == (column_name, raw)
         for dtype, name in names.items():
             assert r[name] == (value if dtype == column_type else None), (r, value)
+
+
+def test_cast_failures_match_python_parse(spark, data_dir):
+    from trackerlake.plans.values import custom_value_cast_failures
+    source = f"{data_dir}/sf0.01"
+    t = Tables(spark, source)
+    plan = {(p["entity"], p["field_id"]): p for p in plan_rows(t["custom_fields"])}
+    owner_entity = {"issue": "issues", "project": "projects", "version": "versions", "principal": "users"}
+    rows = duckdb.connect().sql(
+        f"SELECT DISTINCT * FROM read_parquet('{source}/custom_values.parquet')").fetchall()
+    grouped = defaultdict(list)
+    for _id, ctype, owner, field, value in rows:
+        grouped[(ctype, owner, field)].append(value)
+    want = {}
+    for (ctype, owner, field), values in grouped.items():
+        spec = plan.get((owner_entity.get(ctype.lower()), field))
+        if spec is None or spec["column_type"] == "string":
+            continue
+        present = sorted(v for v in values if v is not None)
+        raw = ",".join(present) if present else None
+        checked, failed = want.get(field, (0, 0))
+        if raw is not None and raw.strip(" ") != "":
+            checked += 1
+            failed += _expected(raw, spec["column_type"]) is None
+        want[field] = (checked, failed)
+    got = {r["custom_field_id"]: (r["checked"], r["failures"])
+           for r in custom_value_cast_failures(spark, t["custom_values"], t["custom_fields"]).collect()}
+    assert got == want
