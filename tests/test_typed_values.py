@@ -102,3 +102,21 @@ def test_cast_failures_match_python_parse(spark, data_dir):
     got = {r["custom_field_id"]: (r["checked"], r["failures"])
            for r in custom_value_cast_failures(spark, t["custom_values"], t["custom_fields"]).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_pivot_cells_equal_typed_values(spark, data_dir, size):
+    from trackerlake.plans.reports import custom_pivot
+    t = Tables(spark, f"{data_dir}/{size}")
+    names = {"decimal(1,0)": "bool_value", "date": "date_value", "decimal(28,10)": "decimal_value",
+             "bigint": "long_value", "string": "text_value"}
+    specs = [p for p in plan_rows(t["custom_fields"]) if p["entity"] == "issues"]
+    typed = {}
+    for r in typed_custom_values_report(spark, t["custom_values"], t["custom_fields"]).collect():
+        if r["customized_type"].lower() == "issue":
+            typed[(r["customized_id"], r["custom_field_id"])] = r
+    for row in custom_pivot(t, "issues").collect():
+        for spec in specs:
+            cell = typed.get((row["id"], spec["field_id"]))
+            want = cell[names[spec["column_type"]]] if cell is not None else None
+            assert row[spec["column_name"]] == want
