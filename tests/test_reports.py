@@ -124,3 +124,22 @@ def test_cardinality_estimate_within_bound(spark, data_dir):
                          f"(SELECT DISTINCT * FROM read_parquet('{source}/custom_values.parquet')) GROUP BY 1").fetchall())
     assert set(got) == set(exact)
     assert all(abs(got[k] - d) <= 0.05 * d + 1 for k, d in exact.items())
+
+
+def test_report_cells_come_from_pivot_and_lookups(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/odd")
+    report = R.issues_report(t)
+    specs = plan_columns(t["custom_fields"], "issues")
+    custom = [s["column_name"] for s in specs]
+    pivot = R.custom_pivot(t, "issues").select("id", *custom)
+    assert report.select("id", *custom).exceptAll(pivot.join(report.select("id"), "id", "left_semi")).count() == 0
+    trackers = {r["id"]: r["name"] for r in t["trackers"].collect()}
+    users = {r["id"]: (r["login"], r["lastname"]) for r in t["users"].collect()}
+    for r in report.select("tracker_id", "tracker", "author_id", "author", "assigned_to_id", "visible_to").collect():
+        assert r["tracker"] == trackers[r["tracker_id"]]
+        assert r["author"] == users[r["author_id"]][0]
+        if r["assigned_to_id"] in users:
+            login, lastname = users[r["assigned_to_id"]]
+            assert r["visible_to"] == (lastname if login == "" else login)
+        else:
+            assert r["visible_to"] is None
