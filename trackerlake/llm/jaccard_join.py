@@ -9,8 +9,9 @@ documents that share a rare shingle:
 1. A document of which too large a part occurs nowhere else has no partner.
 2. The others are gathered by their rarest shared shingles; two documents that
    are similar enough share at least one of these.
-3. Large regions are split by pivots again and again, small ones are compared
-   pair by pair. Documents within reach of one pivot are linked through it.
+3. Regions whose documents are not all linked yet are split by pivots again and
+   again, each time by more of them; small ones are compared pair by pair.
+   Documents within reach of one pivot are linked through it.
 
 Every link that is used has been checked on the whole sets.
 """
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from trackerlake.llm.components import component_roots
 from trackerlake.llm.storage import stored
 
-#: Pivots of one region.
+#: Pivots of one region at first, and how many times as many it has at each further split.
 PIVOTS = 4
 #: Regions of up to so many documents are compared pair by pair.
 LEAF = 16
@@ -96,22 +97,35 @@ def _may_have_partner(n: Column, alone: Column, percent: int) -> Column:
 
 
 def _regions(sets: DataFrame, percent: int) -> DataFrame:
-    """(region, c): documents gathered by their rarest shared shingles.
+    """(region, c, alone): documents gathered by their rarest shared shingles.
 
     In the order from rare to frequent, two sets that are similar enough have a
     common shingle among the first n - ceil(percent * n / 100) + 1 of either.
+    From the first common one on, both must hold enough shingles for the overlap
+    that sets of their sizes need. ``alone`` counts what no other set has.
     """
     tokens = sets.select("c", "n", F.explode("shingles").alias("h"))
     shared = tokens.groupBy("h").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
-    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("own"))
-    members = (tokens.join(shared, "h").groupBy("c", "n").agg(F.array_sort(F.collect_set(F.struct("df", "h"))).alias("own"))
-                     .select("c", F.explode(F.slice("own", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))).alias("t"))
-                     .select(F.col("t.h").alias("region"), "c"))
-    members = stored(members, "regions")
+    own = (tokens.join(shared, "h").groupBy("c", "n").agg(F.array_sort(F.collect_set(F.struct("df", "h"))).alias("own"))
+                 .withColumn("alone", F.col("n") - F.size("own")))
+    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - F.col("alone")
+    members = own.select("c", "n", "alone", F.posexplode(F.slice("own", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))).alias("at", "t"))
+    members = stored(members.select(F.col("t.h").alias("region"), "c", "n", "alone", (F.col("n") - F.col("alone") - F.col("at")).alias("left")), "tokens")
+    smallest = F.greatest(F.col("smallest"), F.ceil(F.col("n") * percent / 100))
+    sizes = members.groupBy("region").agg(F.min("n").alias("smallest"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    return stored(members.join(sizes, "region").where((100 + percent) * F.col("left") >= percent * (F.col("n") + smallest))
+                         .select("region", "c", "alone"), "regions")
+
+
+def _open_regions(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """(region, c, alone, root, size) of the regions in which not all documents are linked yet."""
+    named = (members.join(roots, members["c"] == roots["node"], "left")
+                    .select("region", "c", "alone", F.coalesce("root", "c").alias("root")))
     # Many shingles gather the same documents; one region of each kind is enough.
-    alike = (members.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("c")).alias("a"), F.bit_xor(F.xxhash64("c", F.lit(1))).alias("b"))
-                    .where("size > 1").groupBy("size", "a", "b").agg(F.min("region").alias("region")))
-    return members.join(alike.select("region", "size"), "region")
+    unlinked = (named.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.min("root").alias("low"), F.max("root").alias("high"),
+                                            F.bit_xor(F.xxhash64("c")).alias("a"), F.bit_xor(F.xxhash64("c", F.lit(1))).alias("b"))
+                     .where("low < high").groupBy("size", "a", "b").agg(F.min("region").alias("region")))
+    return stored(named.join(unlinked.select("region", "size"), "region"), "members")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -122,48 +136,56 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                  .select("c", "p", "common", (F.col("n_left") + F.col("n_right") - F.col("common")).alias("joint")))
 
 
-def _split(members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Compares large regions with pivots; returns the distances used and the regions that are left."""
+def _nearest() -> Column:
+    return F.min(F.struct("alone", "c"))["c"]
+
+
+def _split(members: DataFrame, sets: DataFrame, percent: int, pivots: int) -> tuple[DataFrame, DataFrame]:
+    """Compares large regions with pivots; returns the distances used and the regions that are left.
+
+    Documents that are linked already share a pivot, so the stray ones get theirs.
+    Those with the least that no other has are nearest to the rest.
+    """
     reach = 1 - percent / 100
-    slot = F.pmod(F.xxhash64("c", "region"), F.lit(PIVOTS)).alias("slot")
-    pivots = members.groupBy("region", slot).agg(F.min("c").alias("p"))
-    placed = stored(members.select("region", "c").join(pivots, "region"), "placed")
+    slot = F.pmod(F.xxhash64("root"), F.lit(pivots)).alias("slot")
+    chosen = members.groupBy("region", slot).agg(_nearest().alias("p"))
+    placed = stored(members.select("region", "c", "alone").join(chosen, "region"), "placed")
     measured = stored(_compared(placed.select("c", "p"), sets), "measured")
-    away = placed.join(measured, ["c", "p"]).select("region", "c", "slot", "p", (1 - F.col("common") / F.col("joint")).alias("d"))
+    away = placed.join(measured, ["c", "p"]).select("region", "c", "alone", "slot", "p", (1 - F.col("common") / F.col("joint")).alias("d"))
     # Documents within reach of a pivot are linked through it. One of them matters
     # further only if a document out of reach may lie within reach of it.
     outside = away.where(F.col("d") > reach + 1e-9).groupBy("region", "slot").agg(F.min("d").alias("next"))
     settled = (F.col("d") <= reach + 1e-9) & (F.coalesce("next", F.lit(9.0)) - F.col("d") > reach + 1e-9)
-    seen = (away.join(outside, ["region", "slot"], "left").groupBy("region", "c")
+    seen = (away.join(outside, ["region", "slot"], "left").groupBy("region", "c", "alone")
                 .agg(F.max(settled | (F.col("c") == F.col("p"))).alias("done"), F.min("d").alias("home"),
                      F.collect_list(F.struct("slot", "d")).alias("to")).where("not done"))
     near = F.filter("to", lambda t: t["d"] <= F.col("home") + 2 * reach + 1e-9)
     clear = F.size("near") == 1
     # A document near several borders also joins its like in a region of their own.
     spots = F.when(clear, F.transform("near", lambda t: t["slot"])).otherwise(F.concat(F.transform("near", lambda t: t["slot"]), F.array(F.lit(-1).cast("long"))))
-    spread = seen.withColumn("near", near).select("region", "c", clear.alias("clear"), F.explode(spots).alias("slot"))
-    spread = stored(spread.select(F.xxhash64("region", "slot").alias("region"), "c", (F.col("clear") | (F.col("slot") < 0)).alias("owns")), "split")
-    sizes = spread.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.max("owns").alias("owned")).where("owned and size > 1")
-    return measured, spread.select("region", "c").join(sizes.select("region", "size"), "region")
+    spread = seen.withColumn("near", near).select("region", "c", "alone", clear.alias("clear"), F.explode(spots).alias("slot"))
+    spread = stored(spread.select(F.xxhash64("region", "slot").alias("region"), "c", "alone", (F.col("clear") | (F.col("slot") < 0)).alias("owns")), "split")
+    return measured, spread.join(spread.where("owns").select("region").distinct(), "region", "left_semi").select("region", "c", "alone")
+
 
+def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, root) of all sets that a chain of similar pairs links to a smaller id."""
+    def linked(pairs: DataFrame) -> DataFrame:
+        return pairs.where((F.col("c") != F.col("p")) & (F.col("common") * 100 >= F.col("joint") * percent)).select(F.col("c").alias("u"), F.col("p").alias("v"))
 
-def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (c, p) that connect all sets which chains of similar pairs connect."""
-    members, links = stored(_regions(sets, percent), "members"), None
-    while True:
+    members = _regions(sets, percent)
+    heads = members.groupBy("region").agg(_nearest().alias("p"))
+    roots = component_roots(linked(_compared(members.join(heads, "region").where("c != p").select("c", "p"), sets)))
+    members, pivots = _open_regions(members, roots), PIVOTS
+    while not members.isEmpty():
         small, large = members.where(F.col("size") <= LEAF), members.where(F.col("size") > LEAF)
-        pairs = small.select("region", "c").join(small.select("region", F.col("c").alias("p")), "region").where("c > p").select("c", "p")
-        found = [stored(_compared(pairs, sets), "compared")]
-        more = not large.isEmpty()
-        if more:
-            measured, members = _split(large, sets, percent)
-            found.append(measured)
-            members = stored(members, "members")
-        for pairs in found:
-            near = pairs.where((F.col("c") != F.col("p")) & (F.col("common") * 100 >= F.col("joint") * percent)).select("c", "p")
-            links = near if links is None else links.unionByName(near)
-        if not more:
-            return links
+        other = small.select("region", F.col("c").alias("p"), F.col("root").alias("p_root"))
+        pairs = small.join(other, "region").where("c > p and root != p_root").select("c", "p")
+        measured, rest = _split(large, sets, percent, pivots)
+        found = linked(_compared(pairs, sets)).unionByName(linked(measured))
+        roots = component_roots(found.unionByName(roots.select(F.col("node").alias("u"), F.col("root").alias("v"))))
+        members, pivots = _open_regions(rest, roots), pivots * PIVOTS
+    return roots
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -185,7 +207,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     chosen = (classes.where("c is not null").join(alone, "d1", "left")
                      .where(_may_have_partner(F.col("n"), F.coalesce("alone", F.lit(0)), percent)))
     sets = stored(_whole_sets(docs, stored(chosen.select("c", "d1", "d2"), "chosen"), words), "sets")
-    roots = component_roots(similar_sets(sets, percent).select(F.col("c").alias("u"), F.col("p").alias("v")))
+    roots = linked_sets(sets, percent)
     named = (classes.join(roots, classes["c"] == roots["node"], "left")
                     .select("d1", "d2", F.coalesce("root", "c").alias("component_id")))
     return (sketch.select("doc_id", "n", "d1", "d2").join(named, ["d1", "d2"], "left")
