@@ -30,7 +30,7 @@ from trackerlake.llm.components import component_roots
 from trackerlake.llm.storage import stored
 
 #: Pivots of one region at first, and how many times as many it has at each further split.
-PIVOTS = 4
+PIVOTS = 8
 #: Regions of up to so many documents are compared pair by pair.
 LEAF = 16
 
