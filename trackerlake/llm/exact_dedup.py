@@ -40,6 +40,8 @@ def seen_digests(spark: SparkSession, folder: str, state: str, files_per_batch:
     only grow, so the largest is the newest, also after a batch is replayed.
     """
     session = spark.newSession()
+    partitions = "spark.sql.shuffle.partitions"  # fixed for the state when it is first made
+    session.conf.set(partitions, spark.conf.get(partitions))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     arriving = (session.readStream.schema(spark.read.parquet(folder).schema)
