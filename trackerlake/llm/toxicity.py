@@ -68,18 +68,17 @@ class SentenceModel:
     def sentence_scores(self, text: str) -> np.ndarray:
         return _sigmoid(self.bias + np.array([sum(map(self.word_weight, s.split())) for s in sentences(text)]))
 
-    def score(self, text: str) -> float:
-        """Noisy-or of the sentences' scores."""
-        return float(-np.expm1(np.log1p(-np.minimum(self.sentence_scores(text), 1 - 1e-12)).sum()))
-
-    def offending(self, text: str, least: float = 0.5) -> list[tuple[int, int, float]]:
-        """(start, end, score) in characters of the sentences that score ``least`` or more."""
-        found, at = [], 0
-        for sentence, p in zip(sentences(text), self.sentence_scores(text)):
-            if p >= least:
-                found.append((at, at + len(sentence), float(p)))
-            at += len(sentence) + 1
-        return found
+    def judge(self, text: str, least: float = 0.5) -> tuple[float, list[dict]]:
+        """Noisy-or of the sentences' scores, and the sentences that score ``least`` or more, in characters."""
+        scores = self.sentence_scores(text)
+        found = []
+        if scores.max() >= least:
+            at = 0
+            for sentence, p in zip(sentences(text), scores):
+                if p >= least:
+                    found.append({"start": at, "end": at + len(sentence), "score": float(p)})
+                at += len(sentence) + 1
+        return float(-np.expm1(np.log1p(-np.minimum(scores, 1 - 1e-12)).sum())), found
 
 
 def fit_sentences(texts: list[str], labels: np.ndarray, keep: int = 5_000, steps: int = 300) -> SentenceModel:
@@ -152,8 +151,6 @@ def toxicity(text: Column, model: SentenceModel, least: float = 0.5) -> Column:
     @pandas_udf("score double, offending array<struct<start:int,end:int,score:double>>")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            whole = [t or "" for t in texts]
-            spans = [[dict(start=a, end=b, score=p) for a, b, p in model.offending(t, least)] for t in whole]
-            yield pd.DataFrame({"score": [model.score(t) for t in whole], "offending": spans})
+            yield pd.DataFrame([model.judge(t or "", least) for t in texts], columns=["score", "offending"])
 
     return judge(text)
