@@ -15,10 +15,9 @@ from trackerlake.functions.values import cast_custom_value, column_type
 
 # (name, unique, expected clean identifier)
 IDENTIFIER_CASES = [
-    ("", "", "_0"), ("abc", "", "abc"), ("", "xyz", "xyz"), ("abc", "xyz", "abc"),
-    ("", "@&*", "___"), ("^$#", "", "___0"), ("^$#", "@&*", "______"), ("@&*", "^$#", "______"),
-    ("abc", "@&*", "abc"), ("^$#", "xyz", "___xyz"), ("a c", "x z", "a_c"), ("a c", "@ *", "a_c"),
-    ("^ #", "x z", "___x_z"), ("^ #", "@ *", "______"), ("2nd Owner", "7", "_2nd_Owner"),
+    ("plain name", "5", "plain_name"), ("under_score", "4", "under_score"), ("7 days", "3", "_7_days"),
+    ("", "21", "_21"), ("#", "8", "_8"), ("50%", "9", "_50_9"), ("tab\there", "6", "tab_here6"),
+    ("Größe (cm)", "12", "Gr__e__cm_12"), ("2nd Owner", "7", "_2nd_Owner"),
     ("Cost ($)", "5", "Cost____5"), ("a-b", "  ", "a_b0"), (None, "1", None), ("a-b", None, None),
     ("abc", None, "abc"), ("Fällig am", "14", "F_llig_am14"), ("x\U0001F600", "3", "x_3"),
 ]
@@ -49,7 +48,8 @@ VALUE_CASES = [
     ("true", "decimal(1,0)", None), ("2015-02-03", "date", datetime.date(2015, 2, 3)),
     (" 2015-02-03 ", "date", datetime.date(2015, 2, 3)), ("2023-02-30", "date", None),
     ("2015-2-3", "date", None), ("12/05/2023", "date", None), ("x" * 300, "string", "x" * 255),
-    ("  padded  ", "string", "  padded  "),
+    ("  padded  ", "string", "  padded  "), ("42\n", "bigint", None), ("1.5\n", "decimal(28,10)", None),
+    ("2015-02-03\n", "date", None), ("0e50", "decimal(28,10)", decimal.Decimal(0)), ("-0.0E-99", "decimal(1,0)", decimal.Decimal(0)),
 ]
 
 

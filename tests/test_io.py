@@ -61,6 +61,17 @@ def test_csv_round_trip(spark, scratch):
     assert lines.startswith('"p","q","n"\n')
 
 
+def test_every_summary_has_one_header(spark, data_dir, scratch):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        jobs.export_permission_csv(spark, f"{data_dir}/sf0.001")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for name in ("summary_all_statuses", "summary_open_statuses", "summary_closed_statuses"):
+        files = [os.path.join(d, f) for d, _, found in os.walk(scratch) if os.path.basename(d) == name for f in found if f.endswith(".csv")]
+        assert sum(open(f).read().count('"tracker"') for f in files) == 1
+
+
 def test_permission_csv_export(spark, data_dir, scratch):
     out = {r["name"]: (r["data_rows"], r["header"]) for r in jobs.export_permission_csv(spark, f"{data_dir}/sf0.01").collect()}
     assert out["permission_matrix"] == (25 * 40 * 12 * 34, False)

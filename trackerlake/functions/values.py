@@ -30,9 +30,11 @@ FORMAT_TYPES = {
 #: Longest text kept in a text column, in characters.
 TEXT_LIMIT = 255
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# \z is the very end of the text; $ would also match before a final line break.
+_INTEGER = r"^[+-]?[0-9]+\z"
+_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_ZERO = r"^[+-]?0+(\.0+)?([eE][+-]?[0-9]+)?\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def column_type(field_format: Column, multiple: Column) -> Column:
@@ -52,10 +54,11 @@ def parse_long(raw: Column) -> Column:
 def parse_decimal(raw: Column, dtype: str = DECIMAL_TYPE) -> Column:
     """Sign, digits, optional fraction and exponent, rounded half up to the scale of ``dtype``.
 
-    NULL when the rounded value does not fit ``dtype``.
+    NULL when the rounded value does not fit ``dtype``. A zero is zero whatever
+    its exponent, which a cast refuses when it is large.
     """
     text = F.trim(raw)
-    return F.when(text.rlike(_NUMBER), text.try_cast(dtype))
+    return F.when(text.rlike(_ZERO), F.lit(0).cast(dtype)).when(text.rlike(_NUMBER), text.try_cast(dtype))
 
 
 def parse_bool(raw: Column) -> Column:

@@ -185,13 +185,15 @@ def nested_set_bounds(paths: DataFrame) -> DataFrame:
 
 def rebuild_nested_set(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_id",
                        root_col: str | None = "root_id", lft_col: str = "lft", rgt_col: str = "rgt",
-                       max_depth: int = MAX_DEPTH) -> DataFrame:
+                       max_depth: int = MAX_DEPTH, links: DataFrame | None = None) -> DataFrame:
     """``nodes`` with root, lft and rgt recomputed for every reachable node.
 
+    ``links`` may give the ids and parents alone where ``nodes`` is costly to compute.
+
     Unreachable nodes (orphans, cycles) keep all their values; so do all other
     columns. ``root_col`` None leaves out the root column (projects have none).
     """
-    bounds = nested_set_bounds(root_paths(nodes, id_col, parent_col, max_depth))
+    bounds = nested_set_bounds(root_paths(nodes if links is None else links, id_col, parent_col, max_depth))
     fresh = bounds.select(F.col("id").alias("_id"), F.col("root_id").alias("_root"),
                           F.col("lft").alias("_lft"), F.col("rgt").alias("_rgt"))
     joined = nodes.join(fresh, nodes[id_col] == fresh["_id"], "left")

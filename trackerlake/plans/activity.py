@@ -20,7 +20,7 @@ def _issue_values(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def issue_counts_by_project_status(tables: Tables) -> DataFrame:
     """Current issues and their estimated hours per known project and status."""
-    issues = current_issues(tables).select("project_id", "status_id", "estimated_hours")
+    issues = current_issues(tables, "project_id", "status_id", "estimated_hours")
     counts = issues.groupBy("project_id", "status_id").agg(
         F.count(F.lit(1)).alias("issues"), F.sum("estimated_hours").alias("estimated_hours"))
     projects = tables["projects"].select(F.col("id").alias("project_id"), F.col("name").alias("project"))
@@ -33,7 +33,7 @@ def issue_counts_by_project_status(tables: Tables) -> DataFrame:
 
 def assignee_open_issues(tables: Tables) -> DataFrame:
     """Open current issues per assignee (users and groups), with display names."""
-    issues = current_issues(tables).select("assigned_to_id", "status_id", "created_on")
+    issues = current_issues(tables, "assigned_to_id", "status_id", "created_on")
     open_statuses = tables["issue_statuses"].filter(F.col("is_closed") == 0).select(
         F.col("id").alias("status_id"))
     open_issues = issues.join(open_statuses, "status_id", "left_semi")
@@ -50,7 +50,7 @@ def values_on_disabled_fields(spark: SparkSession, tables: Tables) -> DataFrame:
     """Current issues holding a value for a custom field their tracker does not use."""
     values = _issue_values(spark, tables).filter(F.col("raw_value").isNotNull()).select(
         F.col("customized_id").alias("issue_id"), "custom_field_id", "raw_value")
-    issues = current_issues(tables).select(F.col("id").alias("issue_id"), "tracker_id")
+    issues = current_issues(tables, "id", "tracker_id").withColumnRenamed("id", "issue_id")
     issues = issues.join(tables["trackers"].select(F.col("id").alias("tracker_id")), "tracker_id", "left_semi")
     disabled = (P.disabled_fields_by_tracker(spark, tables["trackers"], tables["custom_fields"])
                 .filter(F.col("f_type") == F.lit("custom"))
@@ -73,7 +73,7 @@ def issue_required_fields_missing(spark: SparkSession, tables: Tables) -> DataFr
     required = P.required_custom_cells(P.permission_matrix(spark, tables)).select(
         F.col("t_id").alias("tracker_id"), F.col("s_id").alias("status_id"),
         F.col("f_id").alias("custom_field_id"), "requiring_roles")
-    issues = current_issues(tables).select(F.col("id").alias("issue_id"), "tracker_id", "status_id")
+    issues = current_issues(tables, "id", "tracker_id", "status_id").withColumnRenamed("id", "issue_id")
     wanted = issues.join(required, ["tracker_id", "status_id"], "inner")
     filled = (_issue_values(spark, tables).filter(~is_blank(F.col("raw_value")))
               .select(F.col("customized_id").alias("issue_id"), "custom_field_id"))

@@ -12,12 +12,12 @@ from trackerlake.sources.tables import Tables
 
 def issue_root_paths(tables: Tables) -> DataFrame:
     """Root, depth and path of ids from the root for every reachable current issue."""
-    return H.root_paths(current_issues(tables))
+    return H.root_paths(current_issues(tables, "id", "parent_id"))
 
 
 def rebuild_issue_nested_set(tables: Tables) -> DataFrame:
     """Current issues with root_id, lft and rgt recomputed from the parent links."""
-    return H.rebuild_nested_set(current_issues(tables))
+    return H.rebuild_nested_set(current_issues(tables), links=current_issues(tables, "id", "parent_id"))
 
 
 def rebuild_project_nested_set(tables: Tables) -> DataFrame:
@@ -27,12 +27,12 @@ def rebuild_project_nested_set(tables: Tables) -> DataFrame:
 
 def unreachable_issues(tables: Tables) -> DataFrame:
     """Current issues no root reaches, marked 'orphan' or 'cycle'."""
-    return H.unreachable_nodes(current_issues(tables))
+    return H.unreachable_nodes(current_issues(tables, "id", "parent_id"))
 
 
 def nested_set_drift(tables: Tables, rebuilt: DataFrame | None = None) -> DataFrame:
     """Issues whose stored (root_id, lft, rgt) differ from the rebuilt ones, NULL counting as a value."""
-    stored = current_issues(tables).select(
+    stored = current_issues(tables, "id", "root_id", "lft", "rgt").select(
         "id", F.col("root_id").alias("stored_root_id"), F.col("lft").alias("stored_lft"),
         F.col("rgt").alias("stored_rgt"))
     fresh = rebuilt if rebuilt is not None else rebuild_issue_nested_set(tables)
@@ -58,7 +58,7 @@ def issue_subtree_totals(tables: Tables) -> DataFrame:
     aggregated once with a map-side partial sum; a huge tree adds rows, not a
     hot task.
     """
-    issues = current_issues(tables).select("id", "estimated_hours", "status_id")
+    issues = current_issues(tables, "id", "estimated_hours", "status_id")
     open_ids = tables["issue_statuses"].filter(F.col("is_closed") == 0).select(
         F.col("id").alias("status_id"), F.lit(1).alias("_open"))
     issues = issues.join(open_ids, "status_id", "left")

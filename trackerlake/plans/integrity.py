@@ -65,11 +65,12 @@ def source_integrity(tables: Tables) -> DataFrame:
 
     All references are unpivoted into one narrow (reference, value) table and
     matched against one table of (parent, id) in a single join, instead of one
-    join of each wide child table per reference. Issues count in their current
+    join of each wide child table per reference. Rows are counted by value first,
+    so a status with a million issues joins as one row. Issues count in their current
     version; custom value copies count once.
     """
     children = {
-        "issues": current_issues(tables),
+        "issues": current_issues(tables, "id", *[column for child, column, _ in REFERENCES if child == "issues"]),
         "custom_values": tables["custom_values"].select("id", "custom_field_id").distinct(),
     }
     refs = None
@@ -83,12 +84,13 @@ def source_integrity(tables: Tables) -> DataFrame:
         frame = children.get(parent, tables[parent])
         part = frame.select(F.lit(parent).alias("_parent"), F.col("id").alias("_id")).distinct()
         parents = part if parents is None else parents.unionByName(part)
-    checked = refs.filter(F.col("value").isNotNull())
+    checked = (refs.filter(F.col("value").isNotNull())
+                   .groupBy("child_table", "child_column", "parent_table", "value").agg(F.count(F.lit(1)).alias("_n")))
     matched = checked.join(parents, (F.col("parent_table") == F.col("_parent")) & (F.col("value") == F.col("_id")),
                            "left")
     counts = matched.groupBy("child_table", "child_column", "parent_table").agg(
-        F.count(F.lit(1)).alias("checked_rows"),
-        F.count(F.when(F.col("_id").isNull(), 1)).alias("dangling_rows"))
+        F.sum("_n").alias("checked_rows"),
+        F.sum(F.when(F.col("_id").isNull(), F.col("_n"))).alias("dangling_rows"))
     spark = tables.spark
     listed = spark.createDataFrame([(c, col, p) for c, col, p in REFERENCES],
                                    "child_table string, child_column string, parent_table string")
@@ -112,7 +114,7 @@ def custom_value_owner_integrity(tables: Tables) -> DataFrame:
     values = tables["custom_values"].select("id", "customized_type", "customized_id").distinct()
     owners = None
     for folded, table in OWNER_TABLES.items():
-        frame = current_issues(tables) if table == "issues" else tables[table]
+        frame = current_issues(tables, "id") if table == "issues" else tables[table]
         part = frame.select(F.lit(folded).alias("_type"), F.col("id").alias("_owner")).distinct()
         owners = part if owners is None else owners.unionByName(part)
     owner_table = None

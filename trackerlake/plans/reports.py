@@ -95,9 +95,17 @@ def entity_values(tables: Tables, entity: str) -> DataFrame:
     return cv.filter(F.lower(F.col("customized_type")) == F.lit(ent.customized_type))
 
 
-def current_issues(tables: Tables) -> DataFrame:
-    """The newest version of every issue id in the change extract."""
-    return latest_rows(tables["issues"], "id", "updated_on")
+def current_issues(tables: Tables, *columns: str) -> DataFrame:
+    """The newest version of every issue id in the change extract.
+
+    Name the ``columns`` that are needed, all by default: the others are then
+    neither read nor shuffled while the newest version is picked.
+    """
+    issues = tables["issues"]
+    if not columns:
+        return latest_rows(issues, "id", "updated_on")
+    narrow = issues.select(*dict.fromkeys(("id", "updated_on", *columns)))
+    return latest_rows(narrow, "id", "updated_on").select(*columns)
 
 
 def custom_pivot(tables: Tables, entity: str) -> DataFrame:
@@ -161,10 +169,10 @@ REPORTS = {
 
 def report_dropped_issues(tables: Tables) -> DataFrame:
     """Current issues the issues report leaves out, with a flag per reason."""
-    issues = current_issues(tables)
+    keys = [lk.key for lk in ISSUE_LOOKUPS if lk.mandatory]
+    issues = current_issues(tables, "id", *keys)
     owners = (entity_values(tables, "issues").select(F.col("customized_id").alias("_owner")).distinct())
-    flagged = issues.select("id", *[lk.key for lk in ISSUE_LOOKUPS if lk.mandatory])
-    flagged = flagged.join(owners, flagged["id"] == owners["_owner"], "left")
+    flagged = issues.join(owners, issues["id"] == owners["_owner"], "left")
     flags = [F.col("_owner").isNull().alias("no_custom_values")]
     for lk in ISSUE_LOOKUPS:
         if not lk.mandatory:

@@ -19,14 +19,20 @@ TYPED_COLUMNS = (
 )
 
 
-def typed_custom_values(spark: SparkSession, custom_values: DataFrame, custom_fields: DataFrame) -> DataFrame:
+def typed_custom_values(spark: SparkSession, custom_values: DataFrame, custom_fields: DataFrame,
+                        field_format: str | None = None) -> DataFrame:
     """One row per (type, owner, field) of a planned report field, typed by its column.
 
     Exactly one of the five typed columns can be set, the one matching the
     field's column type; a value that does not parse leaves it NULL.
+    ``field_format`` keeps the fields of one format. Values of other fields are
+    filtered out in the scan, and the plan, a row per catalog field that the
+    driver holds anyway, is broadcast.
     """
-    planned = columns_frame(spark, plan_rows(custom_fields))
-    joined = eav.joined_custom_values(custom_values)
+    rows = [row for row in plan_rows(custom_fields) if field_format in (None, row["field_format"])]
+    planned = F.broadcast(columns_frame(spark, rows))
+    wanted = F.col("custom_field_id").isin(sorted({row["field_id"] for row in rows}))
+    joined = eav.joined_custom_values(custom_values.filter(wanted))
     matched = joined.join(
         planned,
         (joined["custom_field_id"] == planned["field_id"])
@@ -101,10 +107,8 @@ def issue_multi_values(spark: SparkSession, custom_values: DataFrame, custom_fie
 def field_references(spark: SparkSession, custom_values: DataFrame, custom_fields: DataFrame,
                      field_format: str) -> DataFrame:
     """Typed rows of single-valued user or version fields that hold an id."""
-    typed = typed_custom_values(spark, custom_values, custom_fields)
-    return typed.filter(F.col("name_column").isNotNull()
-                        & (F.col("field_format") == F.lit(field_format))
-                        & F.col("long_value").isNotNull())
+    typed = typed_custom_values(spark, custom_values, custom_fields, field_format)
+    return typed.filter(F.col("name_column").isNotNull() & F.col("long_value").isNotNull())
 
 
 def user_field_references(spark: SparkSession, custom_values: DataFrame, custom_fields: DataFrame,

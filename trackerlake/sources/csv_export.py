@@ -1,8 +1,9 @@
 """Comma-separated exports of DataFrames.
 
 Every field is enclosed in double quotes, fields are separated by commas and
-lines end with a line feed. NULL is written as an unquoted ``\\N`` so that it
-stays distinct from the empty text ``""`` when the file is read back.
+lines end with a line feed. NULL is written as ``"\\N"``, which keeps it distinct
+from the empty text ``""`` when the file is read back; a text of just these two
+characters reads back as NULL.
 """
 
 from __future__ import annotations
@@ -80,7 +81,8 @@ def export_permission_files(spark: SparkSession, tables, folder: str) -> DataFra
         if path_exists(spark, path):
             raise FileExistsError(f"CSV output {path} already exists")
     for name, df, header, order in outputs:
-        export_csv(df, f"{folder.rstrip('/')}/{name}", header=header, sort_by=order)
+        export_csv(df, f"{folder.rstrip('/')}/{name}", header=header, sort_by=order,
+                   single_file=header)  # one header line; a summary is as small as its configuration
         report.append((name, df.count(), header))
     matrix.unpersist()
     schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("data_rows", T.LongType()),

@@ -157,11 +157,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Where jobs publish tables: ``trackerlake.output.dir``, else a folder beside the checkpoints."""
+    """Where jobs publish tables: ``trackerlake.output.dir``, else a folder in ``spark.checkpoint.dir``.
+
+    Both outlive the session, so a later one finds what this one published.
+    """
     configured = spark.conf.get(OUTPUT_DIR_KEY, None)
     if configured:
         return configured.rstrip("/")
-    root = f"{checkpoint_root(spark).rstrip('/')}/trackerlake-output"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    root = f"{shared.rstrip('/')}/trackerlake-output"
     spark.conf.set(OUTPUT_DIR_KEY, root)
     return root
 
