@@ -44,6 +44,8 @@ def seen_digests(spark: SparkSession, folder: str, state: str, files_per_batch:
     session.conf.set(partitions, spark.conf.get(partitions))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    # RocksDB reserves disk for every open store, so each is closed when its task has ended.
+    session.conf.set("spark.sql.streaming.stateStore.unloadOnCommit", "true")
     arriving = (session.readStream.schema(spark.read.parquet(folder).schema)
                        .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
     counted = arriving.groupBy("digest").agg(F.count(F.lit(1)).alias("rows"),
