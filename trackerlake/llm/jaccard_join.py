@@ -97,7 +97,7 @@ def _may_have_partner(n: Column, alone: Column, percent: int) -> Column:
 
 
 def _regions(sets: DataFrame, percent: int) -> DataFrame:
-    """(region, c, alone): documents gathered by their rarest shared shingles.
+    """(region, c, n, alone): documents gathered by their rarest shared shingles.
 
     In the order from rare to frequent, two sets that are similar enough have a
     common shingle among the first n - ceil(percent * n / 100) + 1 of either.
@@ -114,18 +114,42 @@ def _regions(sets: DataFrame, percent: int) -> DataFrame:
     smallest = F.greatest(F.col("smallest"), F.ceil(F.col("n") * percent / 100))
     sizes = members.groupBy("region").agg(F.min("n").alias("smallest"), F.count(F.lit(1)).alias("size")).where("size > 1")
     return stored(members.join(sizes, "region").where((100 + percent) * F.col("left") >= percent * (F.col("n") + smallest))
-                         .select("region", "c", "alone"), "regions")
+                         .select("region", "c", "n", "alone"), "regions")
 
 
-def _open_regions(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """(region, c, alone, root, size) of the regions in which not all documents are linked yet."""
+def _open_regions(members: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """(region, c, n, alone, root, kin, pivot, size) of what is left to compare in each region.
+
+    A document has at most n - alone shingles in common with any other, which
+    bounds the size of its partners by ``most``. If that is below its own size,
+    its partners are all smaller, so every similar pair holds a ``firm`` document
+    that could match its equal. Documents leave when nothing outside their own
+    linked group fits their size. Pivots are firm documents outside the region's
+    largest group, and those of that group once no other is left.
+    """
     named = (members.join(roots, members["c"] == roots["node"], "left")
-                    .select("region", "c", "alone", F.coalesce("root", "c").alias("root")))
+                    .select("region", "c", "n", "alone", F.coalesce("root", "c").alias("root"),
+                            F.floor((F.col("n") - F.col("alone")) * (100 + percent) / percent + 1e-9).alias("most"))
+                    .withColumn("most", F.col("most") - F.col("n")))
+    groups = named.groupBy("region", "root").agg(F.count(F.lit(1)).alias("rows"), F.max("most").alias("most"), F.min("n").alias("least"))
+    main = groups.groupBy("region").agg(F.max(F.struct("rows", "root"))["root"].alias("main"))
+    apart = F.col("root") != F.col("main")
+    fits = (groups.join(main, "region").groupBy("region", "main")
+                  .agg(F.max("most").alias("any_most"), F.min("least").alias("any_least"),
+                       F.max(F.when(apart, F.col("most"))).alias("other_most"), F.min(F.when(apart, F.col("least"))).alias("other_least"))
+                  .where("other_most is not null"))
+    left = (named.join(fits, "region")
+                 .where((F.col("n") <= F.when(apart, F.col("any_most")).otherwise(F.col("other_most")))
+                        & (F.col("most") >= F.when(apart, F.col("any_least")).otherwise(F.col("other_least"))))
+                 .select("region", "c", "n", "alone", "root", apart.alias("apart"), (F.col("most") >= F.col("n")).alias("firm")))
     # Many shingles gather the same documents; one region of each kind is enough.
-    unlinked = (named.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.min("root").alias("low"), F.max("root").alias("high"),
-                                            F.bit_xor(F.xxhash64("c")).alias("a"), F.bit_xor(F.xxhash64("c", F.lit(1))).alias("b"))
-                     .where("low < high").groupBy("size", "a", "b").agg(F.min("region").alias("region")))
-    return stored(named.join(unlinked.select("region", "size"), "region"), "members")
+    unlinked = (left.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.min("root").alias("low"), F.max("root").alias("high"),
+                                           F.max("firm").alias("some"), F.max(F.col("firm") & F.col("apart")).alias("others"),
+                                           F.bit_xor(F.xxhash64("c")).alias("a"), F.bit_xor(F.xxhash64("c", F.lit(1))).alias("b"))
+                    .where("low < high and some").groupBy("size", "a", "b", "others").agg(F.min("region").alias("region")))
+    return stored(left.join(unlinked.select("region", "size", "others"), "region")
+                      .select("region", "c", "n", "alone", "root", F.when(F.col("apart"), F.col("root")).otherwise(F.col("c")).alias("kin"),
+                              (F.col("firm") & (F.col("apart") == F.col("others"))).alias("pivot"), "size"), "members")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -143,29 +167,29 @@ def _nearest() -> Column:
 def _split(members: DataFrame, sets: DataFrame, percent: int, pivots: int) -> tuple[DataFrame, DataFrame]:
     """Compares large regions with pivots; returns the distances used and the regions that are left.
 
-    Documents that are linked already share a pivot, so the stray ones get theirs.
-    Those with the least that no other has are nearest to the rest.
+    Of the documents that may be pivots, those with the least that no other has
+    are nearest to the rest.
     """
     reach = 1 - percent / 100
-    slot = F.pmod(F.xxhash64("root"), F.lit(pivots)).alias("slot")
-    chosen = members.groupBy("region", slot).agg(_nearest().alias("p"))
-    placed = stored(members.select("region", "c", "alone").join(chosen, "region"), "placed")
+    slot = F.pmod(F.xxhash64("kin"), F.lit(pivots)).alias("slot")
+    chosen = members.where("pivot").groupBy("region", slot).agg(_nearest().alias("p"))
+    placed = stored(members.select("region", "c", "n", "alone").join(chosen, "region"), "placed")
     measured = stored(_compared(placed.select("c", "p"), sets), "measured")
-    away = placed.join(measured, ["c", "p"]).select("region", "c", "alone", "slot", "p", (1 - F.col("common") / F.col("joint")).alias("d"))
+    away = placed.join(measured, ["c", "p"]).select("region", "c", "n", "alone", "slot", "p", (1 - F.col("common") / F.col("joint")).alias("d"))
     # Documents within reach of a pivot are linked through it. One of them matters
     # further only if a document out of reach may lie within reach of it.
     outside = away.where(F.col("d") > reach + 1e-9).groupBy("region", "slot").agg(F.min("d").alias("next"))
     settled = (F.col("d") <= reach + 1e-9) & (F.coalesce("next", F.lit(9.0)) - F.col("d") > reach + 1e-9)
-    seen = (away.join(outside, ["region", "slot"], "left").groupBy("region", "c", "alone")
+    seen = (away.join(outside, ["region", "slot"], "left").groupBy("region", "c", "n", "alone")
                 .agg(F.max(settled | (F.col("c") == F.col("p"))).alias("done"), F.min("d").alias("home"),
                      F.collect_list(F.struct("slot", "d")).alias("to")).where("not done"))
     near = F.filter("to", lambda t: t["d"] <= F.col("home") + 2 * reach + 1e-9)
     clear = F.size("near") == 1
     # A document near several borders also joins its like in a region of their own.
     spots = F.when(clear, F.transform("near", lambda t: t["slot"])).otherwise(F.concat(F.transform("near", lambda t: t["slot"]), F.array(F.lit(-1).cast("long"))))
-    spread = seen.withColumn("near", near).select("region", "c", "alone", clear.alias("clear"), F.explode(spots).alias("slot"))
-    spread = stored(spread.select(F.xxhash64("region", "slot").alias("region"), "c", "alone", (F.col("clear") | (F.col("slot") < 0)).alias("owns")), "split")
-    return measured, spread.join(spread.where("owns").select("region").distinct(), "region", "left_semi").select("region", "c", "alone")
+    spread = seen.withColumn("near", near).select("region", "c", "n", "alone", clear.alias("clear"), F.explode(spots).alias("slot"))
+    spread = stored(spread.select(F.xxhash64("region", "slot").alias("region"), "c", "n", "alone", (F.col("clear") | (F.col("slot") < 0)).alias("owns")), "split")
+    return measured, spread.join(spread.where("owns").select("region").distinct(), "region", "left_semi").select("region", "c", "n", "alone")
 
 
 def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
@@ -176,15 +200,16 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     members = _regions(sets, percent)
     heads = members.groupBy("region").agg(_nearest().alias("p"))
     roots = component_roots(linked(_compared(members.join(heads, "region").where("c != p").select("c", "p"), sets)))
-    members, pivots = _open_regions(members, roots), PIVOTS
+    members, pivots = _open_regions(members, roots, percent), PIVOTS
     while not members.isEmpty():
         small, large = members.where(F.col("size") <= LEAF), members.where(F.col("size") > LEAF)
         other = small.select("region", F.col("c").alias("p"), F.col("root").alias("p_root"))
         pairs = small.join(other, "region").where("c > p and root != p_root").select("c", "p")
         measured, rest = _split(large, sets, percent, pivots)
-        found = linked(_compared(pairs, sets)).unionByName(linked(measured))
-        roots = component_roots(found.unionByName(roots.select(F.col("node").alias("u"), F.col("root").alias("v"))))
-        members, pivots = _open_regions(rest, roots), pivots * PIVOTS
+        found = stored(linked(_compared(pairs, sets)).unionByName(linked(measured)), "links")
+        if not found.isEmpty():
+            roots = component_roots(found.unionByName(roots.select(F.col("node").alias("u"), F.col("root").alias("v"))))
+        members, pivots = _open_regions(rest, roots, percent), pivots * PIVOTS
     return roots
 
 
