@@ -49,6 +49,37 @@ def test_projects_report_traced_by_hand(spark):
     assert R.projects_report(_project_fixture(spark), keep_empty=True).count() == 3
 
 
+def test_users_report_traced_by_hand(spark):
+    # Made-up users. "Segment" repeats across users and groups, and "Status" is a column of its own.
+    fields = [(4, "UserCustomField", "Segment", "string"), (9, "GroupCustomField", "segment", "int"),
+              (10, "UserCustomField", "Status", "bool")]
+    values = [(1, 4, "north"), (1, 10, "1"), (2, 9, " 12 "), (2, 9, " 12 ")]
+    report = R.users_report(tables(
+        spark,
+        users=[{"id": 1, "login": "ann", "lastname": "Lee", "status": 1}, {"id": 2, "login": "", "lastname": "Ops", "status": 1},
+               {"id": 3, "login": "bo", "lastname": "Ray", "status": 3}],
+        custom_fields=[{"id": i, "type": t, "name": n, "field_format": f, "multiple": 0, "role_ids": []} for i, t, n, f in fields],
+        custom_values=[{"id": f, "customized_type": "Principal", "customized_id": u, "custom_field_id": f, "value": v}
+                       for u, f, v in values]))
+    got = sorted(tuple(r) for r in report.select("id", "status", "Segment", "segment9", "Status10").collect())
+    assert got == [(1, 1, "north", None, True), (2, 1, None, 12, None)]
+
+
+def test_versions_report_traced_by_hand(spark):
+    # Made-up versions; the field "name" clashes with the column of the table.
+    fields = [(3, "name", "string"), (5, "Signed off", "date")]
+    values = [(1, 3, "Aurora"), (1, 5, "2020-02-29"), (2, 5, "2021-02-29"), (2, 3, "Borealis")]
+    report = R.versions_report(tables(
+        spark,
+        versions=[{"id": 1, "project_id": 1, "name": "1.0"}, {"id": 2, "project_id": 1, "name": "2.0"}],
+        custom_fields=[{"id": i, "type": "VersionCustomField", "name": n, "field_format": f, "multiple": 0, "role_ids": []}
+                       for i, n, f in fields],
+        custom_values=[{"id": 10 * v + f, "customized_type": "Version", "customized_id": v, "custom_field_id": f, "value": x}
+                       for v, f, x in values]))
+    got = sorted(tuple(r) for r in report.select("id", "name", "name3", "Signed_off").collect())
+    assert got == [(1, "1.0", "Aurora", datetime.date(2020, 2, 29)), (2, "2.0", "Borealis", None)]
+
+
 def test_unresolvable_clash_fails(spark):
     # Field 3's name and its name with the id appended are both taken by earlier fields.
     t = tables(spark, custom_fields=[

@@ -336,7 +336,11 @@ def stream_current_issues(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stream_issues_report(spark: SparkSession, source: str) -> DataFrame:
-    """Streams the issue changes of ``source`` into the issue report."""
+    """Streams the issue changes of ``source`` into the issue report.
+
+    Only issues that change are evaluated again: a custom value that arrives
+    later than its issue's last change is missing until the next full report.
+    """
     from trackerlake.streaming.upserts import stream_issues_report as run
     return run(spark, source, _stream_target(spark, source, "issues_report"))
 

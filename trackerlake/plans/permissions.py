@@ -194,7 +194,9 @@ def permission_matrix(spark: SparkSession, tables: Tables) -> DataFrame:
         F.col("role_id").alias("r_id"), F.col("tracker_id").alias("t_id"), F.col("status_id").alias("s_id"),
         "f_type", "f_id", F.col("rule").alias("_override"))
 
-    grid = roles.crossJoin(trackers).crossJoin(statuses).crossJoin(catalog)
+    # Roles come from one small file; spread before the product grows, so that many tasks build it.
+    spread = roles.crossJoin(trackers).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "r_id", "t_id")
+    grid = spread.crossJoin(statuses).crossJoin(catalog)
     cells = (grid.join(disabled, ["t_id", "f_type", "f_id"], "left")
                  .join(hidden, ["r_id", "f_type", "f_id"], "left")
                  .join(overrides, ["r_id", "t_id", "s_id", "f_type", "f_id"], "left"))
