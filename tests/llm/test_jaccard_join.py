@@ -57,6 +57,21 @@ def test_same_groups_as_all_pairs(spark, monkeypatch, n, percent, leaf):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == expected(texts, n, percent)
 
 
+def test_one_text_with_copies_around_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "LEAF", 4)
+    rng = random.Random(7)
+    base, texts = words(rng, 150), []
+    for i in range(250):
+        copy = list(base)
+        for _ in range(rng.choice([1, 3, 3, 4])):
+            copy[rng.randrange(len(copy))] = f"edit{rng.randrange(400)}"
+        texts.append(" ".join(copy[rng.choice([0, 0, 0, 2, 9]):]))
+    rows = near_duplicates(documents(spark, texts), 4, 85).collect()
+    want = expected(texts, 4, 85)
+    assert 10 < len({root for _, root in want.values()}) < 240
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == want
+
+
 def test_no_rows_repeated_rows_and_rows_without_id(spark):
     docs = documents(spark, ["a b c d e f g", "A b c d e f g", "x"])
     assert near_duplicates(docs.limit(0)).count() == 0
