@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.builders import tables
 from trackerlake import jobs
 from trackerlake.plans import reports as R
-from trackerlake.plans.columns import ColumnClash, plan_columns
+from trackerlake.plans.columns import ColumnClash, custom_field_columns, plan_columns
 from trackerlake.sources.tables import Tables
 
 
@@ -80,6 +80,18 @@ def test_versions_report_traced_by_hand(spark):
     assert got == [(1, "1.0", "Aurora", datetime.date(2020, 2, 29)), (2, "2.0", "Borealis", None)]
 
 
+def test_column_plan_traced_by_hand(spark):
+    fields = [(2, "issueCustomField", "Build", "int", 0), (7, "IssueCustomField", "build", "string", 0),
+              (8, "IssueCustomField", "Reviewer", "user", 0), (9, "IssueCustomField", "Helpers", "user", 1),
+              (5, "ProjectCustomField", "Build", "date", 0), (6, "TimeEntryCustomField", "Rate", "float", 0)]
+    t = tables(spark, custom_fields=[{"id": i, "type": k, "name": n, "field_format": f, "multiple": m, "role_ids": []}
+                                     for i, k, n, f, m in fields])
+    plan = custom_field_columns(spark, t["custom_fields"])
+    got = sorted(tuple(r) for r in plan.select("entity", "ordinal", "field_id", "column_name", F.coalesce("name_column", F.lit("-"))).collect())
+    assert got == [("issues", 1, 2, "Build", "-"), ("issues", 2, 7, "build7", "-"), ("issues", 3, 8, "Reviewer_id", "Reviewer"),
+                   ("issues", 4, 9, "Helpers", "-"), ("projects", 1, 5, "Build", "-")]
+
+
 def test_unresolvable_clash_fails(spark):
     # Field 3's name and its name with the id appended are both taken by earlier fields.
     t = tables(spark, custom_fields=[
