@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, source) and returns what it keeps of ``docs``,
-with the columns that came in; the last one returns the packed pieces. Between
-stages the documents are written as Parquet, so a stage can be run again by itself.
+with the columns that came in and, up to the mixing, a number for each row; the
+last one returns the packed pieces. Between stages the documents are written as
+Parquet, so a stage can be run again by itself.
 """
 
 from __future__ import annotations
@@ -19,44 +20,51 @@ from trackerlake.llm.quality import fit_quality, quality_score
 from trackerlake.llm.storage import read, stored
 
 
-def _join_by_id(docs: DataFrame, decided: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id, null included, is in ``decided``; its column is ``chosen_id``."""
-    return docs.join(decided, docs["doc_id"].eqNullSafe(decided["chosen_id"]), "left_semi")
+#: Column with a number for each row, as ids may be missing or repeat. The first stage adds it, mixing drops it.
+ROW = "row_number_in_corpus"
 
 
-def _once(docs: DataFrame) -> DataFrame:
-    """``docs`` with a single row for each id; of rows that repeat an id, any one stays."""
-    repeated = stored(docs.groupBy(F.col("doc_id").alias("chosen_id")).count().where("count > 1").select("chosen_id"), "repeated")
-    if repeated.isEmpty():
-        return docs
-    single = docs.join(repeated, docs["doc_id"].eqNullSafe(repeated["chosen_id"]), "left_anti")
-    return single.unionByName(_join_by_id(docs, repeated).dropDuplicates(["doc_id"]))
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with stored row numbers, also where a stage is run by itself."""
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _chosen(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose numbers are in the column ``chosen`` of ``rows``."""
+    return docs.join(rows, docs[ROW] == rows["chosen"], "left_semi")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drops the documents that the quality classifier rejects."""
+    """Drops the documents that the quality classifier rejects, and numbers the others."""
     forest = fit_quality(docs, read(spark, source, "labels"), "quality", F.lit(True))
-    return docs.where(quality_score(F.col("text"), forest) >= LEAST_SCORE)
+    return docs.where(quality_score(F.col("text"), forest) >= LEAST_SCORE).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Keeps one document of each group of equal texts."""
-    kept = stored(exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("chosen_id")), "kept")
-    return _once(_join_by_id(docs, kept))
+    """Keeps one document of each group of equal texts: of those with the largest id, the last row."""
+    docs = _numbered(docs)
+    named = docs.select(F.struct("doc_id", ROW).alias("doc_id"), "text")
+    kept = exact_duplicates(named).where("kept").select(F.col("doc_id")[ROW].alias("chosen"))
+    return _chosen(docs, stored(kept, "kept"))
 
 
 def keep_one_alike(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    alike = near_duplicates(docs)
-    kept = stored(alike.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("chosen_id")), "kept")
-    return _join_by_id(docs, kept)
+    """Keeps one document of each group of near copies: of those with the smallest id, the first row."""
+    docs = _numbered(docs)
+    alike = near_duplicates(docs.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    ids = docs.select(ROW, "doc_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = alike.join(ids, alike["row"] == ids[ROW]).groupBy("component_id").agg(first.alias("first"))
+    return _chosen(docs, stored(kept.select(F.col("first.row").alias("chosen")), "kept"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Takes each document as often as the mix of sources asks for, which may be never."""
-    copies = mix_sources(docs).select(F.col("doc_id").alias("chosen_id"), "copies").where("copies > 0").distinct()
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["chosen_id"]))
-    return taken.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*[docs[c] for c in docs.columns])
+    docs = _numbered(docs)
+    copies = mix_sources(docs, row=ROW).where("copies > 0").select(F.col(ROW).alias("chosen"), "copies")
+    taken = docs.join(copies, docs[ROW] == copies["chosen"])
+    return (taken.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+                 .select(*[docs[c] for c in docs.columns if c != ROW]))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

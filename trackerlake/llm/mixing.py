@@ -58,7 +58,7 @@ def _boundary(buckets: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0,
-                levels: int = 3, bits: int = 10) -> DataFrame:
+                levels: int = 3, bits: int = 10, row: str | None = None) -> DataFrame:
     """One row per document row: doc_id, size, source_size, target, copies.
 
     Size is the number of words; a null text has none. ``copies`` says how often
@@ -66,8 +66,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: flo
     target holds the whole source, and those below the source's threshold once
     more. The choice depends on the ids alone, so reruns agree; rows that repeat
     an id are taken together. A source without words has target 0 and no copies.
+    ``row`` may name a column with stored row numbers, which is then returned too.
     """
-    sized = stored(docs.select("doc_id", "source", F.regexp_count(whole_text("text"), F.lit(WORD)).cast("long").alias("size"),
+    names = ["doc_id"] if row is None else ["doc_id", row]
+    sized = stored(docs.select(*names, "source", F.regexp_count(whole_text("text"), F.lit(WORD)).cast("long").alias("size"),
                                F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - PLACE_BITS).alias("place")), "sized")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(0)
@@ -91,5 +93,5 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: flo
                    .select(F.col("source").alias("name"), "source_size", "target", "whole", F.coalesce("limit", F.lit(0)).alias("limit")))
     plan = bounded_broadcast(plan)
     return (sized.join(plan, sized["source"].eqNullSafe(F.col("name")))
-                 .select("doc_id", "size", "source_size", "target",
+                 .select(*names, "size", "source_size", "target",
                          (F.col("whole") + (_prefix(bits * levels) < F.col("limit")).cast("int")).alias("copies")))
