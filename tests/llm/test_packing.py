@@ -20,7 +20,6 @@ TEXTS = [None, "", "a", "Two  spaces\n\nand lines ", "don't <|endoftext|> ünï
 def test_ids_equal_those_of_the_vocabulary_file():
     from tokenizers import Tokenizer
     reader = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reader.encode_special_tokens = True
     encode = encoder(token_ranks())
     for text in TEXTS[1:]:
         assert encode(text) == reader.encode(text, add_special_tokens=False).ids

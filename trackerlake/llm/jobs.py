@@ -6,6 +6,7 @@ piece; ``source`` holds ``documents``, ``labels`` and ``embeddings`` as Parquet.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from trackerlake.llm.exact_dedup import exact_duplicates
 from trackerlake.llm.jaccard_join import near_duplicates
 from trackerlake.llm.licenses import scan_licenses
 from trackerlake.llm.mixing import mix_sources
-from trackerlake.llm.packing import pack
+from trackerlake.llm.packing import Vocabulary, pack
 from trackerlake.llm.personal_data import KINDS, find_personal_data, spelled
 from trackerlake.llm.quality import fit_quality, quality_score
 from trackerlake.llm.storage import read
@@ -28,12 +29,15 @@ LEAST_SCORE = 0.3
 #: Id that ends a document in a packed sequence.
 END_ID = 2
 RANK_FILE = "byte_bpe_50k.tiktoken"
+#: Lists the added tokens of the same vocabulary.
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
-def token_ranks(folder: str | None = None) -> bytes:
-    """The byte-pair rank file of ``folder``, by default that of TOKENIZER_DIR."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as file:
-        return file.read()
+def token_ranks(folder: str | None = None) -> Vocabulary:
+    """The byte-pair ranks and added tokens in ``folder``, by default that of TOKENIZER_DIR."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, RANK_FILE), "rb") as ranks, open(os.path.join(folder, TOKENIZER_FILE), encoding="utf-8") as tokenizer:
+        return Vocabulary(ranks.read(), {t["content"]: t["id"] for t in json.load(tokenizer)["added_tokens"]})
 
 
 def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:

@@ -34,14 +34,22 @@ class Capacity:
     attention: int = 1024 ** 2
 
 
-def encoder(ranks: bytes):
-    """Function from text to token ids. ``ranks`` are the lines of a rank file: token in base64, then its id."""
+@dataclass(frozen=True)
+class Vocabulary:
+    """``ranks`` are the lines of a rank file: token in base64, then its id. ``added`` tokens are never split."""
+
+    ranks: bytes
+    added: dict[str, int]
+
+
+def encoder(vocabulary: Vocabulary):
+    """Function from text to token ids; an added token gets its own id wherever it stands."""
     import tiktoken
 
-    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    general, single = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=merges, special_tokens={})
+    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.ranks.splitlines())}
+    general, single = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=merges, special_tokens=vocabulary.added)
                        for name, pattern in (("general", SPLIT), ("single", SPLIT_SINGLE_SPACED)))
-    return lambda text: (general if _TWO_SPACES.search(text) else single).encode_ordinary(text)
+    return lambda text: (general if _TWO_SPACES.search(text) else single).encode(text, allowed_special="all")
 
 
 def cuts(length: int, most: int) -> list[tuple[int, int]]:
@@ -50,10 +58,10 @@ def cuts(length: int, most: int) -> list[tuple[int, int]]:
     return [(0, min(first, length))] + [(at, most) for at in range(first, length, most)]
 
 
-def token_pieces(docs: DataFrame, ranks: bytes, end_id: int, most: int) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, most: int) -> DataFrame:
     """Pieces of at most ``most`` tokens of each whole document, whose ids end with ``end_id``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks)
+        encode = encoder(vocabulary)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
@@ -104,7 +112,7 @@ def best_fit(lengths: np.ndarray, capacity: Capacity, choose: str = "residual")
     return bins, offsets
 
 
-def pack(docs: DataFrame, ranks: bytes, end_id: int, capacity: Capacity = Capacity(), choose: str = "residual",
+def pack(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: Capacity = Capacity(), choose: str = "residual",
          group: int = 4096) -> DataFrame:
     """Packs all documents into sequences; one row per piece.
 
@@ -118,7 +126,7 @@ def pack(docs: DataFrame, ranks: bytes, end_id: int, capacity: Capacity = Capaci
     """
     if capacity.attention < capacity.tokens ** 2 or capacity.documents < 1:
         raise ValueError("a full sequence of one document must fit every capacity")
-    pieces = stored(token_pieces(docs, ranks, end_id, capacity.tokens), "pieces")
+    pieces = stored(token_pieces(docs, vocabulary, end_id, capacity.tokens), "pieces")
     groups = max(1, -(-pieces.count() // group))
 
     def place(table: pa.Table) -> pa.Table:
