@@ -1,9 +1,10 @@
 """License scans with template markup compiled to token automata.
 
-A template is license wording with two kinds of marks: the text between
-``<<beginOptional>>`` and ``<<endOptional>>`` may be missing, and
-``<<var;most=N>>`` stands for up to N words of any kind. A text has the license
-where all other words follow each other exactly.
+A template is license wording with three kinds of marks: the text between
+``<<beginOptional>>`` and ``<<endOptional>>`` may be missing,
+``<<var;most=N>>`` stands for up to N words of any kind, and ``<<alt;A|B>>`` for
+one of the wordings A and B. A text has the license where all other words follow
+each other exactly.
 """
 
 from __future__ import annotations
@@ -24,7 +25,43 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Wording of license notices, with the label that a match gives.
+_MIT = """
+permission is hereby granted free of charge to any person obtaining a copy of <<var;most=8>> and associated documentation files
+<<beginOptional>>the software<<endOptional>> to deal in the software without restriction including without limitation the rights to
+use copy modify merge publish distribute <<alt;sublicense|sub license>> and or sell copies of the software and to permit persons to whom
+the software is furnished to do so subject to the following conditions
+the above copyright notice and this permission notice <<beginOptional>>including the next paragraph<<endOptional>> shall be included in
+all copies or substantial portions of the software
+the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of
+merchantability fitness for a particular purpose and <<alt;noninfringement|non infringement>>
+in no event shall <<var;most=20>> be liable for any claim damages or other liability whether in an action of contract tort or otherwise
+arising from out of or in connection with the software or the use or other dealings in the software
+"""
+
+_BSD_OPENING = """
+redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met
+<<alt;|1|a|i>> redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer
+<<alt;|2|b|ii>> redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer
+in the documentation and or other materials provided with the distribution
+"""
+_BSD_ADVERTISING = """
+<<alt;|3|c|iii>> all advertising materials mentioning features or use of this software must display the following
+<<alt;acknowledgement|acknowledgment>> this product includes software developed by <<var;most=30>>
+"""
+_BSD_NAMES = """
+<<alt;|3|4|c|d|iii|iv>> neither the name of <<var;most=20>> nor the names of <<alt;its|their>> contributors may be used to endorse or promote
+products derived from this software without specific prior written permission
+"""
+_BSD_DISCLAIMER = """
+this software is provided by <<var;most=20>> as is and any express or implied warranties including but not limited to the implied warranties
+of merchantability and fitness for a particular purpose are disclaimed
+in no event shall <<var;most=20>> be liable for any direct indirect incidental special exemplary or consequential damages including but not
+limited to procurement of substitute goods or services loss of use data or profits or business interruption however caused and on any theory
+of liability whether in contract strict liability or tort including negligence or otherwise arising in any way out of the use of this software
+even if advised of the possibility of such damage
+"""
+
+#: Wording of license notices and of whole licenses, with the label that a match gives.
 TEMPLATES = (
     ("gpl-3.0", "licensed under the <<beginOptional>>terms of the<<endOptional>> gnu general public license "
                 "<<beginOptional>>as published by the free software foundation<<endOptional>> version 3"),
@@ -32,10 +69,10 @@ TEMPLATES = (
                 "<<beginOptional>>as published by the free software foundation<<endOptional>> version 2"),
     ("apache-2.0", "licensed under the apache license version 2 0"),
     ("mit", "<<beginOptional>>released<<endOptional>> under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of <<var;most=8>> "
-            "and associated documentation files"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted "
-            "provided that the following conditions are met"),
+    ("mit", _MIT),
+    ("bsd", _BSD_OPENING + _BSD_DISCLAIMER),
+    ("bsd", _BSD_OPENING + _BSD_NAMES + _BSD_DISCLAIMER),
+    ("bsd", _BSD_OPENING + _BSD_ADVERTISING + _BSD_NAMES + _BSD_DISCLAIMER),
     ("cc-by-nc", "licensed under <<beginOptional>>a<<endOptional>> cc by nc <<var;most=2>> 0"),
     ("cc-by-sa", "licensed under <<beginOptional>>a<<endOptional>> cc by sa <<var;most=2>> 0"),
     ("all-rights-reserved", "all rights reserved"),
@@ -100,6 +137,18 @@ def compile_template(label: str, template: str) -> Automaton:
                 state += 1
             for s in range(begin, state):
                 skip[s] = (*skip.get(s, ()), state)
+        elif mark.startswith("alt;"):
+            begin, ends = state, []
+            for wording in mark.removeprefix("alt;").split("|"):
+                state += 1
+                skip[begin] = (*skip.get(begin, ()), state)
+                for word in split_words(wording):
+                    on_word.setdefault(state, {})[word] = state + 1
+                    state += 1
+                ends.append(state)
+            state += 1
+            for end in ends:
+                skip[end] = (*skip.get(end, ()), state)
         elif mark:
             raise ValueError(f"unknown mark <<{mark}>>")
         for word in split_words(text):
