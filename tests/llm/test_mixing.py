@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.documents import documents, words
 from trackerlake.llm.mixing import mix_sources
@@ -53,3 +54,10 @@ def test_targets_and_taken_words(spark):
 def test_no_rows_and_no_words(spark):
     assert mix_sources(documents(spark, [None]).limit(0)).count() == 0
     assert [tuple(r) for r in mix_sources(documents(spark, [None, ""])).select("size", "target", "copies").collect()] == [(0, 0.0, 0)] * 2
+
+
+def test_rows_without_id_and_equal_rows_meet_the_target(spark):
+    texts = [f"text {i} in words" for i in range(600)] + ["the same four words"] * 600 + ["others"] * 300
+    docs = documents(spark, texts, ["a"] * 600 + ["b"] * 600 + ["c"] * 300).withColumn("doc_id", F.lit(None).cast("long"))
+    rows = mix_sources(docs, weights=(5, 3, 1)).groupBy("target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken")).collect()
+    assert len(rows) == 3 and all(abs(r.taken - r.target) <= 4 for r in rows)
