@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.documents import documents, words
 from trackerlake.llm.jobs import token_ranks
@@ -62,3 +63,9 @@ def test_every_capacity_holds(choose):
 
 def test_no_rows(spark):
     assert pack(documents(spark, [None]).limit(0), token_ranks(), 2).count() == 0
+
+
+def test_rows_without_id_are_dealt_into_many_groups(spark):
+    docs = documents(spark, ["some words"] * 2000).withColumn("doc_id", F.lit(None).cast("long"))
+    rows = pack(docs, token_ranks(), 2, group=100).select((F.col("sequence_id") / 2 ** 32).cast("int").alias("part")).groupBy("part").count().collect()
+    assert sum(r["count"] for r in rows) == 2000 and len(rows) == 20 and max(r["count"] for r in rows) < 200

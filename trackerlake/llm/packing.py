@@ -119,23 +119,24 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: Capacit
     Columns: doc_id, piece, start (ids of its document before it), length,
     ids_crc32, sequence_id and offset (its place in the sequence, without gaps).
     Null and empty texts hold the end id alone. Documents longer than a sequence
-    are cut. Pieces are dealt by a hash into groups of about ``group``, each
+    are cut. Pieces are dealt by their row number into groups of about ``group``, each
     packed by itself, so no task holds more whatever the input; this costs at
     most a few part-filled sequences for each group. Repeated ids are packed
     once for each row.
     """
     if capacity.attention < capacity.tokens ** 2 or capacity.documents < 1:
         raise ValueError("a full sequence of one document must fit every capacity")
-    pieces = stored(token_pieces(docs, vocabulary, end_id, capacity.tokens), "pieces")
+    pieces = stored(token_pieces(docs, vocabulary, end_id, capacity.tokens).withColumn("row", F.monotonically_increasing_id()), "pieces")
     groups = max(1, -(-pieces.count() // group))
 
     def place(table: pa.Table) -> pa.Table:
-        own = table.drop_columns(["part"]).sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        own = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending"), ("row", "ascending")])
+        own = own.drop_columns(["part", "row"])
         bins, offsets = best_fit(own.column("length").to_numpy(), capacity, choose)
         own = own.append_column("bin", pa.array(bins, pa.int32())).append_column("offset", pa.array(offsets, pa.int64()))
         return own.append_column("part", pa.array([table.column("part")[0].as_py()] * len(own), pa.int32()))
 
-    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("int"))
+    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(groups)).cast("int"))
     return (dealt.groupBy("part").applyInArrow(place, f"{PLACES}, part int")
                  .select("doc_id", "piece", "start", "length", "ids_crc32",
                          (F.col("part").cast("long") * (1 << 32) + F.col("bin")).alias("sequence_id"), "offset"))
