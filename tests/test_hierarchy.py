@@ -100,3 +100,13 @@ def test_project_nested_set(spark, data_dir, scratch):
     n = reached.count()
     bounds = sorted([r[0] for r in reached.select("lft").collect()] + [r[0] for r in reached.select("rgt").collect()])
     assert bounds == list(range(1, 2 * n + 1))
+
+
+def test_sibling_sums_do_not_depend_on_id_spacing(spark, monkeypatch):
+    roots = spark.range(3000).select((F.col("id") * 2 ** 20).alias("id"), F.lit(None).cast("long").alias("parent_id"), F.lit(1).alias("size"))
+    totals = []
+    group_by = type(roots).groupBy
+    monkeypatch.setattr(type(roots), "groupBy", lambda self, *by: totals.append(self.select(*by).distinct().count()) or group_by(self, *by))
+    rows = H._prefix_before(roots, F.col("parent_id"), "id", "size").collect()
+    assert all(r.before == r.id >> 20 for r in rows) and len(rows) == 3000
+    assert totals and max(totals) <= 8

@@ -16,7 +16,7 @@ summed sizes of u's siblings with smaller ids (for roots: all earlier roots):
 
 Sizes come from exploding each path into its ancestors and counting, which
 aggregates partially on the map side; sibling prefix sums use a two-level
-window (blocks of ids, then block totals), so even one parent with a third of
+window (blocks of siblings, then block totals), so even one parent with a third of
 all nodes as children is split over many tasks.
 """
 
@@ -32,9 +32,6 @@ from trackerlake.sources.tables import checkpoint_root
 #: Deepest tree level allowed; deeper trees fail the job before anything is written.
 MAX_DEPTH = 100
 
-#: Width of the id blocks of the sibling prefix sums.
-SIBLING_BLOCK = 1 << 14
-
 
 class TreeTooDeep(RuntimeError):
     """A tree has more levels than the walk allows."""
@@ -143,10 +140,15 @@ def subtree_sizes(paths: DataFrame) -> DataFrame:
 def _prefix_before(df: DataFrame, group: Column, order: str, weight: str) -> DataFrame:
     """Adds ``before``: the sum of ``weight`` over rows of the same group with smaller ``order``.
 
-    Two levels keep every window small: a running sum within blocks of
-    ``SIBLING_BLOCK`` consecutive ids, plus the running total of earlier blocks.
+    Two levels keep every window small: a running sum within blocks, plus the
+    running total of earlier blocks. The rows are dealt by range and written;
+    what one partition holds of a group is a block, however far apart its ids are.
     """
-    blocked = df.withColumn("_group", group).withColumn("_block", F.floor(F.col(order) / SIBLING_BLOCK))
+    spark = df.sparkSession
+    folder = f"{checkpoint_root(spark).rstrip('/')}/siblings-{uuid.uuid4().hex}"
+    dealt = df.withColumn("_group", group).repartitionByRange("_group", order).withColumn("_block", F.spark_partition_id())
+    dealt.write.parquet(folder)
+    blocked = spark.read.schema(dealt.schema).parquet(folder)
     in_block = Window.partitionBy("_group", "_block").orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1)
     blocked = blocked.withColumn("_in_block", F.coalesce(F.sum(weight).over(in_block), F.lit(0)))
@@ -173,7 +175,7 @@ def nested_set_bounds(paths: DataFrame) -> DataFrame:
                   .join(sizes, "id", "inner"))
     # Roots are siblings of one another: their NULL parent ids form one group.
     group = F.col("parent_id")
-    with_before = _prefix_before(nodes, group, "id", "size")
+    with_before = _prefix_before(nodes.select("id", "parent_id", "size"), group, "id", "size")
     weights = with_before.select(F.col("id").alias("_anc"), (2 * F.col("before") + 1).alias("_w"))
     lft = (paths.select("id", F.explode("path").alias("_anc"))
                 .join(weights, "_anc", "inner")
