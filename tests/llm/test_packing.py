@@ -23,7 +23,16 @@ def test_ids_equal_those_of_the_vocabulary_file():
     reader = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     encode = encoder(token_ranks())
     for text in TEXTS[1:]:
-        assert encode(text) == reader.encode(text, add_special_tokens=False).ids
+        assert encode(text).tolist() == reader.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("gap", [" " * 2_000_000, "\n" * 2_000_000, " \n\t\u2003" * 30_000, " " * 99_999, " " * 99_998])
+def test_long_white_space_has_the_same_ids(gap):
+    from tokenizers import Tokenizer
+    reader = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode = encoder(token_ranks())
+    for text in (gap, f"a{gap}b  c", f"{gap}b", f"a {gap}", f"a{gap}<|endoftext|>{gap}\x1c."):
+        assert encode(text).tolist() == reader.encode(text, add_special_tokens=False).ids
 
 
 def test_cuts():
@@ -40,7 +49,7 @@ def test_pieces_hold_every_token_once(spark, group):
         pieces[r.doc_id].append((r.piece, r.start, r.length, r.ids_crc32))
         places[r.sequence_id].append((r.offset, r.length))
     for i, text in enumerate(texts):
-        ids = np.array(encode(text or "") + [2], "<u4")
+        ids = np.append(encode(text or ""), 2).astype("<u4")
         assert sorted(pieces[i]) == [(k, a, n, zlib.crc32(ids[a:a + n].tobytes())) for k, (a, n) in enumerate(cuts(len(ids), 1024))]
     for own in places.values():
         at = 0

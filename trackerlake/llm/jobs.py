@@ -20,7 +20,8 @@ from trackerlake.llm.mixing import mix_sources
 from trackerlake.llm.packing import Vocabulary, pack
 from trackerlake.llm.personal_data import KINDS, find_personal_data, spelled
 from trackerlake.llm.quality import fit_quality, quality_score
-from trackerlake.llm.storage import read
+from trackerlake.llm.storage import new_folder, read
+from trackerlake.llm.token_files import read_tokens, write_tokens
 from trackerlake.llm.toxicity import fit_toxicity, toxicity
 from trackerlake.llm.vector_search import top_matches, whole_vectors
 
@@ -95,3 +96,10 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
     count = lambda rank: F.size(F.filter("base", lambda s: s["kind"] == rank)).cast("long")
     return found.select("doc_id", *(count(rank).alias(f"n_{kind}") for rank, kind in enumerate(KINDS)),
                         F.sha2(spelled(F.col("base")).cast("binary"), 256).alias("base_sha256"), spelled(F.col("spans")).alias("spans"))
+
+
+def token_files(spark: SparkSession, source: str) -> DataFrame:
+    """Writes the token ids of all documents to compressed files and says where each document lies in them."""
+    folder = new_folder(spark, "token-files")
+    write_tokens(read(spark, source, "documents"), token_ranks(), 0, folder)
+    return read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +20,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: The same for texts without two white-space characters in a row; it needs no look-ahead and runs faster.
 SPLIT_SINGLE_SPACED = SPLIT.replace(r"|\s+(?!\S)", "")
 _TWO_SPACES = re.compile(r"\s\s")
+#: White space for which the look-ahead above would need more steps than it is allowed, and the character after it.
+_LONG_GAP = re.compile(r"([\t-\r \x85\xa0  -     　]{99999,})(?=(.?))", re.DOTALL)
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACES = f"{PIECES}, bin int, offset long"
@@ -42,14 +44,26 @@ class Vocabulary:
     added: dict[str, int]
 
 
-def encoder(vocabulary: Vocabulary):
+def encoder(vocabulary: Vocabulary) -> Callable[[str], np.ndarray]:
     """Function from text to token ids; an added token gets its own id wherever it stands."""
     import tiktoken
 
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.ranks.splitlines())}
-    general, single = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=merges, special_tokens=vocabulary.added)
-                       for name, pattern in (("general", SPLIT), ("single", SPLIT_SINGLE_SPACED)))
-    return lambda text: (general if _TWO_SPACES.search(text) else single).encode(text, allowed_special="all")
+    general, single, gap = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=merges, special_tokens=vocabulary.added)
+                            for name, pattern in (("general", SPLIT), ("single", SPLIT_SINGLE_SPACED), ("gap", r"\s+")))
+
+    def encode(text: str) -> np.ndarray:
+        if not _TWO_SPACES.search(text):
+            return single.encode_to_numpy(text, allowed_special="all")
+        ids, at = [], 0
+        for found in _LONG_GAP.finditer(text) if len(text) > 99999 else ():
+            # The last white space before a word goes with that word; before an added token it does not.
+            end = found.end() - (bool(found[2]) and not text.startswith(tuple(vocabulary.added), found.end()))
+            ids += [general.encode_to_numpy(text[at:found.start()], allowed_special="all"), gap.encode_to_numpy(text[found.start():end])]
+            at = end
+        return np.concatenate([*ids, general.encode_to_numpy(text[at:], allowed_special="all")])
+
+    return encode
 
 
 def cuts(length: int, most: int) -> list[tuple[int, int]]:
@@ -65,7 +79,7 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, most: int
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.array(encode(text.as_py() or "") + [end_id], "<u4")
+                ids = np.append(encode(text.as_py() or ""), end_id).astype("<u4")
                 rows += [(doc_id, k, start, n, zlib.crc32(ids[start:start + n].tobytes()))
                          for k, (start, n) in enumerate(cuts(len(ids), most))]
             names = ("doc_id", "piece", "start", "length", "ids_crc32")
