@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackerlake.llm.alignment import align_tokens
 from trackerlake.llm.columns import crc_of_id
 from trackerlake.llm.exact_dedup import exact_duplicates
 from trackerlake.llm.jaccard_join import near_duplicates
@@ -32,6 +33,7 @@ END_ID = 2
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Lists the added tokens of the same vocabulary.
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def token_ranks(folder: str | None = None) -> Vocabulary:
@@ -103,3 +105,9 @@ def token_files(spark: SparkSession, source: str) -> DataFrame:
     folder = new_folder(spark, "token-files")
     write_tokens(read(spark, source, "documents"), token_ranks(), 0, folder)
     return read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def aligned_tokens(spark: SparkSession, source: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentencepiece vocabulary correspond in each document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE), "rb") as pieces:
+        return align_tokens(read(spark, source, "documents"), token_ranks(), pieces.read())
