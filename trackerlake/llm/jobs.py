@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trackerlake.llm.alignment import align_tokens
 from trackerlake.llm.columns import crc_of_id
+from trackerlake.llm.conversation_trie import prefix_trie
 from trackerlake.llm.exact_dedup import exact_duplicates
 from trackerlake.llm.jaccard_join import near_duplicates
 from trackerlake.llm.licenses import scan_licenses
@@ -111,3 +112,9 @@ def aligned_tokens(spark: SparkSession, source: str) -> DataFrame:
     """How the tokens of a byte-level and of a sentencepiece vocabulary correspond in each document."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE), "rb") as pieces:
         return align_tokens(read(spark, source, "documents"), token_ranks(), pieces.read())
+
+
+def conversation_trie(spark: SparkSession, source: str) -> DataFrame:
+    """The prefix trie of conversations that begin with up to five turns of the first one in their hundred."""
+    conv_id = F.col("conv_id")
+    return prefix_trie(read(spark, source, "conversations"), conv_id - conv_id % 100, crc_of_id(conv_id) % 6, 5)
