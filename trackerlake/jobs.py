@@ -1,6 +1,7 @@
 """Runnable jobs: each takes a Spark session and a source folder and returns a DataFrame.
 
-A source folder holds the twelve issue-tracker tables as ``<table>.parquet``.
+A source folder holds the twelve issue-tracker tables as ``<table>.parquet``;
+``catalog:<database>`` names a catalog database with these tables instead.
 Jobs that publish tables write under the session's output root (see
 :func:`trackerlake.sources.tables.output_root`) and return what they wrote.
 """
@@ -288,6 +289,16 @@ def load_tables(spark: SparkSession, source: str) -> DataFrame:
     return load_report(load(spark, source))
 
 
+def load_catalog_tables(spark: SparkSession, source: str, database: str = "trackerlake") -> DataFrame:
+    """Stores the source tables in a catalog database, reads them by name and describes every column.
+
+    All jobs then accept ``catalog:<database>`` as their source.
+    """
+    from trackerlake.sources.catalog import described_columns, store_tables
+    from trackerlake.sources.tables import load_tables as load
+    return described_columns(spark, store_tables(load(spark, source), database, f"{output_root(spark)}/catalog/{database}"))
+
+
 def source_integrity(spark: SparkSession, source: str) -> DataFrame:
     """Checked and dangling rows of every reference between the source tables."""
     from trackerlake.plans.integrity import source_integrity as integrity

@@ -2,8 +2,10 @@
 
 A source is a folder (local, HDFS, object store) holding one Parquet dataset per
 table, named ``<table>.parquet``; a dataset may be a single file or a folder of
-part files. Reads check the stored schema against the declared one first: a
-missing column or a type that cannot be widened safely fails the load.
+part files. ``catalog:<database>`` names the tables of a catalog database instead.
+Reads check the stored schema against the declared one first: a column that is
+missing, if only from one part file, or a type that cannot be widened safely
+fails the load.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trackerlake.sources.part_files import common_columns
 from trackerlake.sources.schemas import SOURCE_SCHEMAS
 
 # Stored types that may be read as a wider declared type without loss.
@@ -29,6 +32,9 @@ _WIDENINGS = {
 
 OUTPUT_DIR_KEY = "trackerlake.output.dir"
 
+#: Begins a source that is a catalog database and not a folder.
+CATALOG = "catalog:"
+
 
 class SchemaMismatch(ValueError):
     """A source table lacks a declared column or stores it with an unusable type."""
@@ -38,6 +44,11 @@ def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
+def table_name(source: str, name: str) -> str:
+    """The full name of a table of a ``catalog:<database>`` source."""
+    return f"{source.removeprefix(CATALOG)}.{name}"
+
+
 _UTC_ZONES = {"UTC", "Etc/UTC", "Z", "+00:00", "GMT"}
 
 
@@ -75,12 +86,14 @@ _STORED: dict[tuple, T.StructType] = {}
 
 
 def stored_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The schema stored in a Parquet dataset's footers, read once per version of the path."""
+    """The columns that every part file of a Parquet dataset stores, read once per version of the path."""
     fs, jpath = _fs(spark, path)
     status = fs.getFileStatus(jpath)
     key = (spark.sparkContext.applicationId, path, status.getModificationTime(), status.getLen())
     if key not in _STORED:
-        _STORED[key] = spark.read.parquet(path).schema
+        df = spark.read.parquet(path)
+        everywhere = common_columns(spark, df)
+        _STORED[key] = T.StructType([field for field in df.schema.fields if field.name.lower() in everywhere])
     return _STORED[key]
 
 
@@ -88,6 +101,8 @@ def read_table(spark: SparkSession, source: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """One source table with exactly its declared columns and types."""
     declared = schema if schema is not None else SOURCE_SCHEMAS[name]
+    if source.startswith(CATALOG):
+        return _conform(spark.table(table_name(source, name)), declared, name)
     path = table_path(source, name)
     return _conform(spark.read.schema(stored_schema(spark, path)).parquet(path), declared, name)
 

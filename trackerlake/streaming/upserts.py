@@ -23,7 +23,8 @@ from trackerlake.operators.versions import latest_rows
 from trackerlake.plans import reports as R
 from trackerlake.plans.columns import ENTITIES, plan_columns
 from trackerlake.sources.schemas import SOURCE_SCHEMAS
-from trackerlake.sources.tables import Tables, current_version, publish_table, read_published, table_path
+from trackerlake.sources.tables import (CATALOG, Tables, _conform, current_version, publish_table, read_published, stored_schema,
+                                        table_name, table_path)
 
 
 def read_change_stream(spark: SparkSession, source: str, name: str, files_per_trigger: int = 100) -> DataFrame:
@@ -32,24 +33,21 @@ def read_change_stream(spark: SparkSession, source: str, name: str, files_per_tr
     A table stored as one file is streamed from its folder, limited to that
     file name.
     """
+    if source.startswith(CATALOG):
+        return _conform(spark.readStream.option("maxFilesPerTrigger", files_per_trigger).table(table_name(source, name)), SOURCE_SCHEMAS[name], name)
     path = table_path(source, name)
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = (spark.readStream.schema(_stored_schema(spark, path, name))
+    reader = (spark.readStream.schema(stored_schema(spark, path))
                    .option("maxFilesPerTrigger", files_per_trigger))
     if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
         stream = reader.option("pathGlobFilter", jpath.getName()).parquet(str(jpath.getParent()))
     else:
         stream = reader.parquet(path)
-    from trackerlake.sources.tables import _conform
     return _conform(stream, SOURCE_SCHEMAS[name], name)
 
 
-def _stored_schema(spark: SparkSession, path: str, name: str):
-    return spark.read.parquet(path).schema
-
-
 def _stored_or_empty(spark: SparkSession, target: str, like: DataFrame) -> DataFrame:
     location = current_version(spark, target)
     if location is None:
