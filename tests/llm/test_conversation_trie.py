@@ -55,7 +55,7 @@ def _conversations(seed, n, turns, texts):
     return [(c, t, rng.choice(["user", "assistant"]), rng.choice(texts)) for c in rng.sample(range(n * 2), n) for t in range(rng.randrange(1, turns))]
 
 
-def test_like_a_trie_of_texts(spark):
+def test_like_a_trie_of_texts(spark, many_parts):
     rows = _conversations(1, 120, 12, ["", "a", "bb", "ünï", "\U0001f600 five"])
     rows += [(7, None, "user", "first"), (7, 2, None, None), (8, 3, "user", "x"), (8, 3, "user", "x"), (None, 1, "user", "left out")]
     # One long conversation that many tasks share, and copies of another.

@@ -62,7 +62,7 @@ def _written(spark, docs):
     return read_tokens(spark, folder)
 
 
-def test_documents_come_back_in_order(spark, monkeypatch):
+def test_documents_come_back_in_order(spark, monkeypatch, many_parts):
     monkeypatch.setattr(token_files, "SECTION", 1000)
     rng = random.Random(4)
     texts = [None, "", "a  b", "<|endoftext|>", "long text " * 5000] + [" ".join(words(rng, rng.randrange(90))) for _ in range(300)]
