@@ -36,3 +36,12 @@ def scratch(spark):
     folder = tempfile.mkdtemp(prefix="trackerlake-out-")
     spark.conf.set("trackerlake.output.dir", folder)
     return folder
+
+
+@pytest.fixture()
+def many_parts(spark):
+    """Small shuffles stay in all their partitions, as large ones do."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.set(setting, "true")

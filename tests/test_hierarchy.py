@@ -43,6 +43,17 @@ def test_deep_orphan_chain_is_not_a_failure(spark):
     assert H.unreachable_nodes(nodes).filter(F.col("reason") == "orphan").count() == 139
 
 
+def test_rows_stay_small_on_long_chains_and_cycles(spark):
+    n = 100_000
+    orphans = spark.range(1, n + 1).select("id", (F.col("id") - 1).alias("parent_id"))
+    ring = spark.range(n + 1, n + 1001).select("id", F.when(F.col("id") == n + 1000, n + 1).otherwise(F.col("id") + 1).alias("parent_id"))
+    below = spark.range(n + 1001, n + 1301).select("id", (F.col("id") - 1).alias("parent_id"))
+    walked = H.walk_forest(orphans.unionByName(ring).unionByName(below))
+    rows = {r.status: (r.n, r.longest) for r in walked.groupBy("status").agg(F.count("*").alias("n"), F.max(F.size("seg")).alias("longest")).collect()}
+    assert {status: count for status, (count, _) in rows.items()} == {"orphan": n, "cycle": 1300}
+    assert all((longest or 0) <= H.MAX_DEPTH + 1 for _, longest in rows.values())
+
+
 def _expected(source):
     con = duckdb.connect()
     rows = con.sql(f"SELECT id, parent_id FROM read_parquet('{source}/issues.parquet') "

@@ -15,6 +15,7 @@ from trackerlake.functions.names import decode_project_status, display_name
 from trackerlake.plans import activity as A
 from trackerlake.plans import columns as C
 from trackerlake.plans import hierarchy as Hi
+from trackerlake.plans import history as Hs
 from trackerlake.plans import permissions as P
 from trackerlake.plans import reports as R
 from trackerlake.plans import values as V
@@ -67,6 +68,13 @@ def custom_field_cardinality_approx(spark: SparkSession, source: str) -> DataFra
     return V.custom_field_cardinality_approx(_tables(spark, source)["custom_values"])
 
 
+def clean_custom_values(spark: SparkSession, source: str) -> DataFrame:
+    """Splits the custom values into a clean table and a quarantine; returns the quarantined rows with their reason."""
+    from trackerlake.plans.cleaning import split_custom_values
+    _, quarantine = split_custom_values(_tables(spark, source), f"{output_root(spark)}/custom_values")
+    return quarantine
+
+
 def issue_multi_values(spark: SparkSession, source: str) -> DataFrame:
     """Values of multi-valued issue fields as sorted arrays."""
     t = _tables(spark, source)
@@ -280,6 +288,33 @@ def issue_subtree_totals(spark: SparkSession, source: str) -> DataFrame:
     return Hi.issue_subtree_totals(_tables(spark, source))
 
 
+def project_tree_totals(spark: SparkSession, source: str) -> DataFrame:
+    """Issues and hours of each project with all its subprojects."""
+    return Hi.project_tree_totals(_tables(spark, source))
+
+
+# --- statuses over time ------------------------------------------------------------
+
+def issue_status_history(spark: SparkSession, source: str) -> DataFrame:
+    """Every recorded version of each issue with its status and how long it stood."""
+    return Hs.issue_status_history(_tables(spark, source))
+
+
+def status_change_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Every recorded status change and the number of roles that may make it."""
+    return Hs.status_change_audit(_tables(spark, source))
+
+
+def workflow_reachable_statuses(spark: SparkSession, source: str) -> DataFrame:
+    """Statuses each role can bring a new issue to, per tracker."""
+    return Hs.workflow_reachable_statuses(_tables(spark, source))
+
+
+def project_issue_trend(spark: SparkSession, source: str) -> DataFrame:
+    """Issues created, closed and still open per project and day."""
+    return Hs.project_issue_trend(_tables(spark, source))
+
+
 # --- sources, snapshots and publishing -------------------------------------------
 
 def load_tables(spark: SparkSession, source: str) -> DataFrame:

@@ -5,6 +5,8 @@ number of rounds, each a join of the unresolved nodes with all nodes. Every
 round is written to the cluster's shared checkpoint folder, which cuts the
 lineage and survives lost executors. Late rounds point many nodes at the same
 few ancestors; that skewed key is split across tasks by adaptive execution.
+Rows stay small: a path longer than a tree may be deep is no longer written
+down, only counted.
 
 The nested-set bounds of a depth-first walk (roots by id, children by id, one
 counter for the whole forest) have a closed form that needs no sequential
@@ -47,7 +49,7 @@ def _write_round(df: DataFrame, folder: str, round_no: int) -> tuple[DataFrame,
     observed = df.observe(
         observation,
         F.count(F.when(F.col("status").isNull(), 1)).alias("pending"),
-        F.max(F.when(F.col("status") == "root", F.size("seg"))).alias("longest"))
+        F.max(F.when(F.col("status") == "root", F.col("length"))).alias("longest"))
     location = f"{folder}/round-{round_no}"
     observed.write.mode("errorifexists").parquet(location)
     return df.sparkSession.read.parquet(location), observation.get
@@ -65,17 +67,19 @@ def walk_forest(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_
     This is pointer jumping: each round, every unresolved node prepends the
     known segment of the node its segment points past, so segment lengths
     double and a forest of depth d resolves in about log2(d) rounds, each one
-    join of all unresolved nodes with all nodes. Fails with ``TreeTooDeep`` if a
-    path from a root is longer than ``max_depth + 1`` ids.
+    join of all unresolved nodes with all nodes. A round that resolves nothing
+    leaves only nodes whose way up never ends: those of long cycles, and those
+    below them. Fails with ``TreeTooDeep`` if a path from a root is longer than
+    ``max_depth + 1`` ids; longer segments are null.
     """
     spark = nodes.sparkSession
     folder = f"{checkpoint_root(spark).rstrip('/')}/forest-{uuid.uuid4().hex}"
     links = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent_id"))
     state = links.select(
-        "id", F.col("parent_id").alias("next"), F.array(F.col("id")).alias("seg"),
+        "id", F.col("parent_id").alias("next"), F.array(F.col("id")).alias("seg"), F.lit(1).cast("long").alias("length"),
         F.when(F.col("parent_id").isNull(), F.lit("root")).alias("status"))
     # Round 0 already makes the first jump, against the initial state itself.
-    first = _jump(state.filter(F.col("status").isNull()), state)
+    first = _jump(state.filter(F.col("status").isNull()), state, max_depth + 1)
     state, seen = _write_round(state.filter(F.col("status").isNotNull()).unionByName(first), folder, 0)
     resolved = [state.filter(F.col("status").isNotNull())]
     pending = state.filter(F.col("status").isNull())
@@ -83,7 +87,11 @@ def walk_forest(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_
     round_no = 0
     while seen["pending"]:
         round_no += 1
-        state, seen = _write_round(_jump(pending, _union([*resolved, pending])), folder, round_no)
+        before = seen["pending"]
+        state, seen = _write_round(_jump(pending, _union([*resolved, pending]), max_depth + 1), folder, round_no)
+        if seen["pending"] == before:
+            resolved.append(state.withColumn("status", F.lit("cycle")))
+            break
         resolved.append(state.filter(F.col("status").isNotNull()))
         pending = state.filter(F.col("status").isNull())
         longest = max(longest, seen["longest"] or 0)
@@ -92,16 +100,17 @@ def walk_forest(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_
     return _union(resolved).select("id", "status", "seg")
 
 
-def _jump(pending: DataFrame, latest: DataFrame) -> DataFrame:
-    """One pointer jump: each pending node prepends the segment of the node it points past."""
+def _jump(pending: DataFrame, latest: DataFrame, most: int) -> DataFrame:
+    """One pointer jump: each pending node prepends the segment of the node it points past, up to ``most`` ids."""
     tops = latest.select(F.col("id").alias("_top"), F.col("next").alias("_next"),
-                         F.col("seg").alias("_seg"), F.col("status").alias("_status"))
+                         F.col("seg").alias("_seg"), F.col("length").alias("_length"), F.col("status").alias("_status"))
     stepped = pending.join(tops, F.col("next") == F.col("_top"), "left")
-    seg = F.when(F.col("_top").isNull(), F.col("seg")).otherwise(F.concat(F.col("_seg"), F.col("seg")))
+    length = F.col("length") + F.coalesce("_length", F.lit(0))
+    seg = F.when(F.col("_top").isNull(), F.col("seg")).when(length <= most, F.concat(F.col("_seg"), F.col("seg")))
     status = (F.when(F.col("_top").isNull(), F.lit("orphan"))
                .when(F.col("_status").isNotNull(), F.col("_status"))
                .when(F.size(F.array_distinct(seg)) < F.size(seg), F.lit("cycle")))
-    return stepped.select("id", F.col("_next").alias("next"), seg.alias("seg"), status.alias("status"))
+    return stepped.select("id", F.col("_next").alias("next"), seg.alias("seg"), length.alias("length"), status.alias("status"))
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackerlake.operators import hierarchy as H
+from trackerlake.operators.graphs import sums_below
 from trackerlake.plans.reports import current_issues
 from trackerlake.sources.tables import Tables
 
@@ -70,3 +71,20 @@ def issue_subtree_totals(tables: Tables) -> DataFrame:
                       F.sum("estimated_hours").alias("subtree_hours"),
                       F.sum(F.when(F.col("id") != F.col("ancestor"), F.col("_open")).otherwise(0))
                        .cast("long").alias("open_descendants")))
+
+
+def project_tree_totals(tables: Tables) -> DataFrame:
+    """Subprojects, issues, open issues and estimated hours of each project's whole tree.
+
+    Members of a cycle of subprojects each have the whole cycle in their tree.
+    Issues are counted by project first, so the trees are summed over projects.
+    """
+    open_ids = tables["issue_statuses"].where("is_closed = 0").select(F.col("id").alias("status_id"), F.lit(1).alias("open"))
+    own = (current_issues(tables, "id", "project_id", "status_id", "estimated_hours").join(open_ids, "status_id", "left")
+           .groupBy("project_id").agg(F.count(F.lit(1)).alias("issues"), F.count("open").alias("open_issues"), F.sum("estimated_hours").alias("estimated_hours")))
+    projects = tables["projects"].select("id", "parent_id", "name")
+    counted = (projects.join(own, projects["id"] == own["project_id"], "left")
+                       .select("id", "parent_id", "name", F.lit(1).cast("long").alias("projects"), "issues", "open_issues", "estimated_hours"))
+    totals = sums_below(counted, ["projects", "issues", "open_issues", "estimated_hours"])
+    count = lambda name: F.coalesce(name, F.lit(0).cast("long")).alias(name)
+    return totals.select(F.col("id").alias("project_id"), "name", (F.col("projects") - 1).alias("subprojects"), count("issues"), count("open_issues"), "estimated_hours")
