@@ -14,6 +14,7 @@ from trackerlake.plans import refresh as RF
 from trackerlake.plans import reports as R
 from trackerlake.sources import snapshots as S
 from trackerlake.sources.csv_export import export_csv, read_csv
+from trackerlake.sources.releases import current_release, read_released
 from trackerlake.sources.tables import SchemaMismatch, Tables, read_table
 
 
@@ -81,10 +82,31 @@ def test_permission_csv_export(spark, data_dir, scratch):
 def test_refresh_manifest_matches_reports(spark, data_dir, scratch):
     t = Tables(spark, f"{data_dir}/sf0.01")
     manifest = {r["report"]: (r["row_count"], r["columns"]) for r in RF.refresh_reports(t, f"{scratch}/r").collect()}
-    folder = RF.current_refresh(spark, f"{scratch}/r")
     for name, build in R.REPORTS.items():
-        assert _same(spark.read.parquet(f"{folder}/{name}"), build(t))
-        assert manifest[name][1] == len(build(t).columns)
+        assert _same(read_released(spark, f"{scratch}/r", name), build(t))
+        assert manifest[name] == (build(t).count(), len(build(t).columns))
+
+
+def test_every_report_job_has_the_same_home(spark, data_dir, scratch):
+    small, odd = f"{data_dir}/sf0.001", f"{data_dir}/odd"
+    jobs.refresh_reports(spark, small)
+    users = jobs.published_report(spark, "_users")
+    for run in (jobs.issues_report, jobs.stream_issues_report):
+        jobs.refresh_reports(spark, small)
+        assert _same(run(spark, odd), jobs.published_report(spark, "_issues"))
+        assert _same(jobs.published_report(spark, "_issues"), R.issues_report(Tables(spark, odd)))
+        assert _same(jobs.published_report(spark, "_users"), users)
+    with pytest.raises(FileNotFoundError):
+        read_released(spark, f"{scratch}/elsewhere", "_issues")
+
+
+def test_a_refresh_that_fails_changes_nothing(spark, data_dir, scratch, monkeypatch):
+    jobs.refresh_reports(spark, f"{data_dir}/sf0.001")
+    before = current_release(spark, jobs.reports_home(spark))
+    monkeypatch.setitem(R.REPORTS, "_versions", lambda tables: tables["versions"].withColumn("name", F.raise_error(F.lit("stopped for the test"))))
+    with pytest.raises(Exception, match="stopped for the test"):
+        jobs.refresh_reports(spark, f"{data_dir}/odd")
+    assert current_release(spark, jobs.reports_home(spark)) == before and len(before) == 4
 
 
 def test_incremental_report_equals_full(spark, data_dir, scratch):

@@ -19,7 +19,8 @@ from trackerlake.plans import history as Hs
 from trackerlake.plans import permissions as P
 from trackerlake.plans import reports as R
 from trackerlake.plans import values as V
-from trackerlake.sources.tables import Tables, output_root, publish_table
+from trackerlake.sources.releases import publish_together, read_released, release
+from trackerlake.sources.tables import Tables, current_version, output_root
 
 
 def _tables(spark: SparkSession, source: str) -> Tables:
@@ -112,9 +113,18 @@ def version_field_references(spark: SparkSession, source: str) -> DataFrame:
 
 # --- reports -------------------------------------------------------------------
 
-def _publish(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    location = publish_table(df, f"{output_root(spark)}/{table}")
-    return spark.read.parquet(location)
+def reports_home(spark: SparkSession) -> str:
+    """Where every report job publishes; :func:`published_report` reads from there."""
+    return f"{output_root(spark)}/reports"
+
+
+def published_report(spark: SparkSession, name: str) -> DataFrame:
+    """The newest ``_issues``, ``_projects``, ``_users`` or ``_versions``, whichever job wrote it."""
+    return read_released(spark, reports_home(spark), name)
+
+
+def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    return publish_together(spark, reports_home(spark), {name: df})[name]
 
 
 def issues_report(spark: SparkSession, source: str) -> DataFrame:
@@ -360,11 +370,22 @@ def restore_latest_snapshot(spark: SparkSession, root: str, target: str) -> Data
     return report
 
 
+def nightly_maintenance(spark: SparkSession, source: str, label: str | None = None) -> DataFrame:
+    """Backs up the sources, repairs both hierarchies, and publishes reports and permission summaries from the repaired tables.
+
+    Give the ``label`` of a run that stopped to go on from its last finished step.
+    """
+    from trackerlake.plans.maintenance import maintain
+    from trackerlake.sources.snapshots import snapshot_label
+    from trackerlake.sources.tables import load_tables as load
+    return maintain(load(spark, source), output_root(spark), snapshot_root(spark), reports_home(spark), label or snapshot_label())
+
+
 def refresh_reports(spark: SparkSession, source: str) -> DataFrame:
     """Rebuilds the four report tables as one new refresh; returns its manifest."""
     from trackerlake.plans.refresh import refresh_reports as refresh
     from trackerlake.sources.tables import load_tables as load
-    return refresh(load(spark, source), f"{output_root(spark)}/reports")
+    return refresh(load(spark, source), reports_home(spark))
 
 
 # --- streams ---------------------------------------------------------------------
@@ -388,7 +409,10 @@ def stream_issues_report(spark: SparkSession, source: str) -> DataFrame:
     later than its issue's last change is missing until the next full report.
     """
     from trackerlake.streaming.upserts import stream_issues_report as run
-    return run(spark, source, _stream_target(spark, source, "issues_report"))
+    target = _stream_target(spark, source, "issues_report")
+    report = run(spark, source, target)
+    release(spark, reports_home(spark), {"_issues": current_version(spark, f"{target}/_issues")})
+    return report
 
 
 def stream_custom_values_pivot(spark: SparkSession, source: str) -> DataFrame:

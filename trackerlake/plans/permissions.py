@@ -34,6 +34,9 @@ MATRIX_COLUMNS = ("role", "tracker", "status", "field", "rule", "rule_precedence
                   "r_pos", "r_id", "r_name", "t_pos", "t_id", "t_name",
                   "s_pos", "s_id", "s_name", "s_closed", "f_pos", "f_id", "f_name", "f_type")
 
+#: The summaries, and whether each is of closed statuses (1), of open ones (0) or of all.
+SUMMARIES = {"summary_all_statuses": None, "summary_open_statuses": 0, "summary_closed_statuses": 1}
+
 SUMMARY_COLUMNS = ("tracker", "field", "role", "rule_precedence", "rule")
 
 

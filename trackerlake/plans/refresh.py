@@ -4,52 +4,25 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trackerlake.plans import reports as R
 from trackerlake.sources.concurrent import run_all
-from trackerlake.sources.tables import (Tables, _version_name, list_children, path_exists,
-                                        publish_table)
+from trackerlake.sources.releases import publish_together
+from trackerlake.sources.tables import Tables
 
-MANIFEST = "_manifest"
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("report", T.StringType()),
-    T.StructField("row_count", T.LongType()),
-    T.StructField("columns", T.IntegerType()),
-])
+MANIFEST_SCHEMA = "report string, row_count long, columns int"
 
 
-def refresh_reports(tables: Tables, target: str) -> DataFrame:
-    """Rebuilds all four reports from one read of the sources as one new refresh under ``target``.
+def refresh_reports(tables: Tables, home: str) -> DataFrame:
+    """Rebuilds all four reports from one read of the sources and releases them together under ``home``.
 
-    The tables go to ``target/<version>/{_issues,_projects,_users,_versions}``
-    and the manifest is written last; readers take the newest version with a
-    manifest, so the four tables change together and a refresh that stops half
-    way is simply ignored (rerun it). Returns the manifest: report, row_count, columns.
+    A refresh that stops half way releases nothing (rerun it). Returns a row for each: report, row_count, columns.
     """
-    spark = tables.spark
-    folder = f"{target.rstrip('/')}/{_version_name()}"
-    def write(name: str, report: DataFrame):
-        location = f"{folder}/{name}"
-        report.write.mode("errorifexists").parquet(location)
-        written = spark.read.parquet(location)
-        return (name, written.count(), len(written.columns))
-
-    reports = {name: build(tables) for name, build in R.REPORTS.items()}
-    rows = run_all([lambda n=name, df=df: write(n, df) for name, df in reports.items()])
-    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
-        f"{folder}/{MANIFEST}")
-    return spark.read.parquet(f"{folder}/{MANIFEST}")
-
-
-def current_refresh(spark: SparkSession, target: str) -> str | None:
-    """Folder of the newest complete refresh under ``target``, or None."""
-    for name in reversed(list_children(spark, target)):
-        if path_exists(spark, f"{target.rstrip('/')}/{name}/{MANIFEST}/_SUCCESS"):
-            return f"{target.rstrip('/')}/{name}"
-    return None
+    stored = publish_together(tables.spark, home, {name: build(tables) for name, build in R.REPORTS.items()})
+    counts = run_all([df.count for df in stored.values()])
+    return tables.spark.createDataFrame([(name, n, len(df.columns)) for (name, df), n in zip(stored.items(), counts)], MANIFEST_SCHEMA)
 
 
 def changed_ids(issues: DataFrame, since: datetime.datetime) -> DataFrame:
@@ -81,8 +54,6 @@ def merge_changed_issues(tables: Tables, report: DataFrame, since: datetime.date
     return kept.unionByName(report_rows_for(tables, ids))
 
 
-def incremental_issues_report(tables: Tables, report: DataFrame, since: datetime.datetime,
-                              target: str) -> DataFrame:
-    """Merges issues changed since ``since`` into ``report`` and publishes the result at ``target``."""
-    merged = merge_changed_issues(tables, report, since)
-    return tables.spark.read.parquet(publish_table(merged, target))
+def incremental_issues_report(tables: Tables, report: DataFrame, since: datetime.datetime, home: str) -> DataFrame:
+    """Merges issues changed since ``since`` into ``report`` and releases the result as ``_issues`` under ``home``."""
+    return publish_together(tables.spark, home, {"_issues": merge_changed_issues(tables, report, since)})["_issues"]

@@ -60,6 +60,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool)
     return reader.option("quote", '"').csv(path)
 
 
+def export_summary(df: DataFrame, path: str) -> int:
+    """Writes a permission summary as one sorted file with a header; returns its rows without the header.
+
+    A summary is as small as the configuration that it comes from.
+    """
+    export_csv(df, path, header=True, sort_by=("tracker", "field", "role"), single_file=True)
+    return df.count()
+
+
 def export_permission_files(spark: SparkSession, tables, folder: str) -> DataFrame:
     """Writes the permission matrix (no header) and its three summaries (with header) as CSV.
 
@@ -69,21 +78,13 @@ def export_permission_files(spark: SparkSession, tables, folder: str) -> DataFra
     from trackerlake.plans import permissions as P
 
     matrix = P.permission_matrix(spark, tables).persist()
-    outputs = [
-        ("permission_matrix", matrix, False, None),
-        ("summary_all_statuses", P.permission_summary(matrix), True, ("tracker", "field", "role")),
-        ("summary_open_statuses", P.permission_summary(matrix, 0), True, ("tracker", "field", "role")),
-        ("summary_closed_statuses", P.permission_summary(matrix, 1), True, ("tracker", "field", "role")),
-    ]
-    report = []
-    for name, df, header, order in outputs:
-        path = f"{folder.rstrip('/')}/{name}"
-        if path_exists(spark, path):
-            raise FileExistsError(f"CSV output {path} already exists")
-    for name, df, header, order in outputs:
-        export_csv(df, f"{folder.rstrip('/')}/{name}", header=header, sort_by=order,
-                   single_file=header)  # one header line; a summary is as small as its configuration
-        report.append((name, df.count(), header))
+    folder = folder.rstrip("/")
+    for name in ("permission_matrix", *P.SUMMARIES):
+        if path_exists(spark, f"{folder}/{name}"):
+            raise FileExistsError(f"CSV output {folder}/{name} already exists")
+    export_csv(matrix, f"{folder}/permission_matrix", header=False)
+    report = [("permission_matrix", matrix.count(), False)]
+    report += [(name, export_summary(P.permission_summary(matrix, closed), f"{folder}/{name}"), True) for name, closed in P.SUMMARIES.items()]
     matrix.unpersist()
     schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("data_rows", T.LongType()),
                            T.StructField("header", T.BooleanType())])
