@@ -27,7 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackerlake.llm.components import component_roots
+from trackerlake.llm.membership import probably_in
 from trackerlake.llm.storage import stored
+from trackerlake.operators.sizing import bounded_broadcast
 
 #: Pivots of one region at first, and how many times as many it has at each further split.
 PIVOTS = 8
@@ -88,7 +90,8 @@ def _whole_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
                 out = pa.RecordBatch.from_arrays([batch.column("c"), pa.array(map(len, sets), pa.int64()), _lists(sets)], ["c", "n", "shingles"])
                 yield out.filter(pa.array(right))
 
-    return (docs.select(F.col("doc_id").cast("long").alias("c"), "text").join(chosen.select("c", "d1", "d2"), "c")
+    named = docs.select(F.col("doc_id").cast("long").alias("c"), "text")
+    return (probably_in(named, "c", chosen).join(chosen.select("c", "d1", "d2"), "c")
                 .mapInArrow(collect, "c long, n long, shingles array<long>"))
 
 
@@ -154,9 +157,12 @@ def _open_regions(members: DataFrame, roots: DataFrame, percent: int) -> DataFra
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` (c, p) with the sizes of intersection and union of their sets."""
+    pairs = stored(pairs.distinct(), "pairs")
+    named = pairs.select("c").unionByName(pairs.select(F.col("p").alias("c"))).distinct()
+    sets = sets.join(bounded_broadcast(named), "c", "left_semi")  # later rounds need few of the sets
     side = lambda name, to: sets.select(F.col("c").alias(name), F.col("n").alias(f"n_{to}"), F.col("shingles").alias(to))
     both = F.size(F.array_intersect("left", "right")).cast("long")
-    return (pairs.distinct().join(side("c", "left"), "c").join(side("p", "right"), "p").withColumn("common", both)
+    return (pairs.join(side("c", "left"), "c").join(side("p", "right"), "p").withColumn("common", both)
                  .select("c", "p", "common", (F.col("n_left") + F.col("n_right") - F.col("common")).alias("joint")))
 
 
