@@ -27,7 +27,7 @@ from trackerlake.llm.packing import Vocabulary, encoder
 from trackerlake.llm.storage import stored
 
 #: A chunk is closed at so many characters or documents; a longer text is a chunk of its own.
-CHUNK_LENGTH, CHUNK_DOCUMENTS = 8_000_000, 60_000
+CHUNK_LENGTH, CHUNK_DOCUMENTS = 4_000_000, 60_000
 
 #: ``pairs`` ascend; ``holders`` says how many documents of the chunk hold each. ``owner`` and ``times`` (unsigned 16 and
 #: 32-bit integers) list these documents and how often they hold the pair, pair after pair.
