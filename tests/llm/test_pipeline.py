@@ -43,3 +43,10 @@ def test_each_row_is_mixed_by_itself(spark):
     assert mixed.columns == docs.columns
     taken = Counter(r.text for r in mixed.collect())
     assert taken and max(taken.values()) <= 3
+
+
+def test_mixing_keeps_columns_of_any_name(spark):
+    docs = documents(spark, [f"text {i}" for i in range(9)]).withColumns({"copies": F.lit(7), "row": F.lit("r"), "chosen": F.lit(None).cast("int")})
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert mixed.columns == docs.columns
+    assert {(r.copies, r.row, r.chosen) for r in mixed.collect()} == {(7, "r", None)}

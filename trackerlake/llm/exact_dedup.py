@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackerlake.llm.columns import ascii_lower, whole_text
-from trackerlake.llm.storage import new_folder
+from trackerlake.llm.membership import probably_in
+from trackerlake.llm.storage import new_folder, stored
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -72,11 +73,11 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     folder = new_folder(spark, "fingerprints")
     fingerprints(docs, digest).write.parquet(folder)
     seen = seen_digests(spark, folder, new_folder(spark, "dedup-state"))
-    again = seen.where("rows > 1").select("digest")
+    again = stored(seen.where("rows > 1").select("digest"), "repeated")
     # Grouping by the text alone lets equal texts meet within each task first,
     # so a group of copies of any size reaches the shuffle as one row per task.
-    texts = (docs.select("doc_id", ascii_lower(whole_text("text")).alias("text"))
-                 .withColumn("digest", digest(F.col("text")))
+    named = docs.select("doc_id", ascii_lower(whole_text("text")).alias("text")).withColumn("digest", digest(F.col("text")))
+    texts = (probably_in(named, "digest", again)
                  .join(again, "digest", "left_semi")
                  .groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
     groups = texts.select(digest(F.col("text")).alias("digest"), F.xxhash64("text").alias("check"),
