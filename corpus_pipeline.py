@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trackerlake.llm.exact_dedup import exact_duplicates
 from trackerlake.llm.jaccard_join import near_duplicates
 from trackerlake.llm.jobs import END_ID, LEAST_SCORE, token_ranks
+from trackerlake.llm.membership import without
 from trackerlake.llm.mixing import mix_sources
 from trackerlake.llm.packing import pack
 from trackerlake.llm.quality import fit_quality, quality_score
@@ -29,11 +30,6 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
-def _chosen(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose numbers are in the column ``chosen`` of ``rows``."""
-    return docs.join(rows, docs[ROW] == rows["chosen"], "left_semi")
-
-
 def keep_good(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects, and numbers the others."""
     forest = fit_quality(docs, read(spark, source, "labels"), "quality", F.lit(True))
@@ -44,8 +40,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, source: str) -> DataFram
     """Keeps one document of each group of equal texts: of those with the largest id, the last row."""
     docs = _numbered(docs)
     named = docs.select(F.struct("doc_id", ROW).alias("doc_id"), "text")
-    kept = exact_duplicates(named).where("kept").select(F.col("doc_id")[ROW].alias("chosen"))
-    return _chosen(docs, stored(kept, "kept"))
+    copies = exact_duplicates(named).where("not kept").select(F.col("doc_id")[ROW].alias(ROW))
+    return without(docs, ROW, stored(copies, "copies"))
 
 
 def keep_one_alike(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
@@ -54,17 +50,18 @@ def keep_one_alike(spark: SparkSession, docs: DataFrame, source: str) -> DataFra
     alike = near_duplicates(docs.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
     ids = docs.select(ROW, "doc_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
-    kept = alike.join(ids, alike["row"] == ids[ROW]).groupBy("component_id").agg(first.alias("first"))
-    return _chosen(docs, stored(kept.select(F.col("first.row").alias("chosen")), "kept"))
+    members = stored(alike.join(ids, alike["row"] == ids[ROW]).select("component_id", "doc_id", "row"), "members")
+    kept = members.groupBy("component_id").agg(first["row"].alias("row"))
+    return without(docs, ROW, stored(members.join(kept, "row", "left_anti").select(F.col("row").alias(ROW)), "copies"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Takes each document as often as the mix of sources asks for, which may be never."""
     docs = _numbered(docs)
     copies = mix_sources(docs, row=ROW).where("copies > 0").select(F.col(ROW).alias("chosen"), "copies")
-    taken = docs.join(copies, docs[ROW] == copies["chosen"])
-    return (taken.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-                 .select(*[docs[c] for c in docs.columns if c != ROW]))
+    whole = docs.select(F.col(ROW).alias("number"), F.struct(*[docs[c] for c in docs.columns if c != ROW]).alias("row"))
+    return (whole.join(copies, whole["number"] == copies["chosen"])
+                 .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
