@@ -79,3 +79,17 @@ def test_no_rows_repeated_rows_and_rows_without_id(spark):
     assert sorted((r.doc_id, r.component_id) for r in rows) == [(0, 0)] * 2 + [(1, 0)] * 2 + [(2, 2)] * 2
     unnamed = docs.withColumn("doc_id", F.when(F.col("doc_id") == 1, 1))
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in near_duplicates(unnamed).collect()) == [(0, 0), (0, 1), (1, 1)]
+
+
+def test_rows_without_an_id_or_with_a_repeated_one(spark):
+    rng = random.Random(11)
+    first = words(rng, 60)
+    middle = first[:56] + words(rng, 4)
+    last = middle[4:] + words(rng, 4)
+    apart, other = words(rng, 60), words(rng, 60)
+    texts = [" ".join(t) for t in (first, middle, last, apart, other, apart, other)]
+    ids = F.array(*[F.lit(i).cast("long") for i in (7, None, 9, 5, 5, 3, 4)])
+    docs = documents(spark, texts).withColumn("doc_id", F.get(ids, F.col("doc_id").cast("int")))
+    rows = near_duplicates(docs, 5, 80).collect()
+    found = sorted((r.doc_id or 0, r.component_id) for r in rows)
+    assert found == [(0, 7), (3, 3), (4, 4), (5, 3), (5, 4), (7, 7), (9, 7)]

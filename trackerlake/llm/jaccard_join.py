@@ -226,10 +226,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     similarity of at least ``percent`` / 100. ``component_id`` is the smallest
     id that links lead to, the own one included. Texts are compared with A-Z
     lowered. Null and empty texts have no shingles and no links. Equal sets are
-    joined once, whatever the number of their copies. Rows without an id take
-    the component of their copies, if these have one. Other columns of ``docs``
-    are not read.
+    joined once, whatever the number of their copies. Every row is a document of
+    its own, also where ids are missing or repeat: rows without an id link
+    others like any row, and have no component_id where no linked row has an id.
+    Other columns of ``docs`` are not read.
     """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return _linked_documents(docs, words, percent)  # ids can stand for rows as they are
+    rows = stored(docs.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("row")), "rows")
+    linked = _linked_documents(rows.select(F.col("row").alias("doc_id"), "text"), words, percent)
+    linked = linked.select(F.col("doc_id").alias("row"), "n_shingles", F.col("component_id").alias("component"))
+    members = stored(rows.select("doc_id", "row").join(linked, "row"), "linked")
+    smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return members.join(smallest, "component").select("doc_id", "n_shingles", "component_id")
+
+
+def _linked_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The result of :func:`near_duplicates` for documents with one id each."""
     sketch = stored(sketches(docs, words), "sketches")
     some = sketch.where("n > 0")
     classes = stored(some.groupBy("d1", "d2", "n").agg(F.min("doc_id").alias("c")), "classes")
