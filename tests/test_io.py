@@ -50,8 +50,8 @@ def test_missing_column_fails(spark, scratch):
 
 
 def test_csv_round_trip(spark, scratch):
-    # Made-up rows with NULL, empty text, quotes and commas.
-    df = spark.createDataFrame([("a", None, 1), ("", "x,\"y\"", 2), (None, "", None)], "p string, q string, n int")
+    # Made-up rows with NULL, empty text, quotes, commas and texts that look like the mark for NULL.
+    df = spark.createDataFrame([("a", None, 1), ("", "x,\"y\"", 2), (None, "", None), ("\\N", "\\\\N", 3), ("\\N\n", "N", 4)], "p string, q string, n int")
     path = f"{scratch}/out.csv"
     export_csv(df, path, header=True, sort_by=["n"])
     back = read_csv(spark, path, df.schema, header=True)

@@ -2,15 +2,16 @@
 
 Every field is enclosed in double quotes, fields are separated by commas and
 lines end with a line feed. NULL is written as ``"\\N"``, which keeps it distinct
-from the empty text ``""`` when the file is read back; a text of just these two
-characters reads back as NULL.
+from the empty text ``""``. A text that looks like this mark, with one backslash
+or more before the N, is written with one more, which :func:`read_csv` takes off.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackerlake.sources.tables import path_exists
@@ -30,6 +31,20 @@ _WRITE_OPTIONS = {
 }
 
 
+def _with_texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with ``change`` applied to its text columns."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({name: change(F.col(f"`{name}`")) for name in texts})
+
+
+def _escaped(text: Column) -> Column:
+    return F.when(text.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def _unescaped(text: Column) -> Column:
+    return F.when(text.rlike(r"\A\\{2,}N\z"), F.substring(text, 2, 2**31 - 1)).otherwise(text)
+
+
 def export_csv(df: DataFrame, path: str, header: bool, sort_by: Sequence[str] | None = None,
                single_file: bool = False) -> str:
     """Writes ``df`` as CSV under ``path``; fails if ``path`` already exists.
@@ -45,6 +60,7 @@ def export_csv(df: DataFrame, path: str, header: bool, sort_by: Sequence[str] |
         out = out.orderBy(*sort_by)
     if single_file:
         out = out.coalesce(1)
+    out = _with_texts(out, _escaped)  # after the sort, which keeps to the texts themselves
     writer = out.write.mode("errorifexists").option("header", str(header).lower())
     for key, value in _WRITE_OPTIONS.items():
         writer = writer.option(key, value)
@@ -57,7 +73,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool)
     reader = spark.read.schema(schema).option("header", str(header).lower())
     for key in ("sep", "lineSep", "nullValue", "escape", "timestampFormat"):
         reader = reader.option(key, _WRITE_OPTIONS[key])
-    return reader.option("quote", '"').csv(path)
+    # Texts may hold line feeds, so a file is read as a whole; large exports have many files.
+    return _with_texts(reader.option("quote", '"').option("multiLine", "true").csv(path), _unescaped)
 
 
 def export_summary(df: DataFrame, path: str) -> int:
