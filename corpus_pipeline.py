@@ -19,6 +19,7 @@ from trackerlake.llm.mixing import mix_sources
 from trackerlake.llm.packing import pack
 from trackerlake.llm.quality import fit_quality, quality_score
 from trackerlake.llm.storage import read, stored
+from trackerlake.operators.sizing import sized
 
 
 #: Column with a number for each row, as ids may be missing or repeat. The first stage adds it, mixing drops it.
@@ -52,7 +53,7 @@ def keep_one_alike(spark: SparkSession, docs: DataFrame, source: str) -> DataFra
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
     members = stored(alike.join(ids, alike["row"] == ids[ROW]).select("component_id", "doc_id", "row"), "members")
     kept = members.groupBy("component_id").agg(first["row"].alias("row"))
-    return without(docs, ROW, stored(members.join(kept, "row", "left_anti").select(F.col("row").alias(ROW)), "copies"))
+    return without(docs, ROW, stored(members.join(sized(kept, members.count()), "row", "left_anti").select(F.col("row").alias(ROW)), "copies"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

@@ -28,6 +28,14 @@ def test_bounded_broadcast_falls_back_past_the_limit(spark):
     assert [d.count() for d in checked] == [5, 50]
 
 
+def test_many_rows_in_small_files_are_not_broadcast(spark, tmp_path):
+    spark.range(5000).write.parquet(f"{tmp_path}/ids")
+    ids = spark.read.parquet(f"{tmp_path}/ids")
+    plan = lambda side: ids.join(side, "id")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan(ids) and "BroadcastExchange" in plan(bounded_broadcast(ids, max_rows=5000))
+    assert "BroadcastExchange" not in plan(bounded_broadcast(ids, max_rows=4999))
+
+
 def test_compare_rows_counts_duplicates(spark):
     a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "k long, v string")
     same = spark.createDataFrame([(2, None), (1, "x"), (1, "x")], "k long, v string")

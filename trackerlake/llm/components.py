@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackerlake.llm.storage import stored
+from trackerlake.operators.sizing import sized
 
 
-def _to_smallest(edges: DataFrame, both_ways: bool) -> DataFrame:
-    """Links the neighbours of every node to the smallest node among them and itself."""
+def _to_smallest(edges: DataFrame, both_ways: bool, rows: int) -> DataFrame:
+    """Links the neighbours of every node to the smallest node among them and itself; there are about ``rows`` edges."""
     if both_ways:
         edges = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    linked = edges.join(least, "u")
+    linked = edges.join(sized(least, rows), "u")
     if both_ways:
         return linked.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
     return (linked.select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -33,4 +34,4 @@ def component_roots(edges: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             return now.select(F.col("u").alias("node"), F.col("v").alias("root"))
         before = state
-        now = stored(_to_smallest(upwards(_to_smallest(now, True)), False), "edges")
+        now = stored(_to_smallest(upwards(_to_smallest(now, True, state[0])), False, state[0]), "edges")

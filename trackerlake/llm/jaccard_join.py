@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from trackerlake.llm.components import component_roots
 from trackerlake.llm.membership import probably_in
 from trackerlake.llm.storage import stored
-from trackerlake.operators.sizing import bounded_broadcast
+from trackerlake.operators.sizing import bounded_broadcast, sized
 
 #: Pivots of one region at first, and how many times as many it has at each further split.
 PIVOTS = 8
@@ -91,7 +91,7 @@ def _whole_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
                 yield out.filter(pa.array(right))
 
     named = docs.select(F.col("doc_id").cast("long").alias("c"), "text")
-    return (probably_in(named, "c", chosen).join(chosen.select("c", "d1", "d2"), "c")
+    return (probably_in(named, "c", chosen).join(bounded_broadcast(chosen.select("c", "d1", "d2")), "c")
                 .mapInArrow(collect, "c long, n long, shingles array<long>"))
 
 
@@ -116,7 +116,7 @@ def _regions(sets: DataFrame, percent: int) -> DataFrame:
     members = stored(members.select(F.col("t.h").alias("region"), "c", "n", "alone", (F.col("n") - F.col("alone") - F.col("at")).alias("left")), "tokens")
     smallest = F.greatest(F.col("smallest"), F.ceil(F.col("n") * percent / 100))
     sizes = members.groupBy("region").agg(F.min("n").alias("smallest"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    return stored(members.join(sizes, "region").where((100 + percent) * F.col("left") >= percent * (F.col("n") + smallest))
+    return stored(members.join(sized(sizes, members.count()), "region").where((100 + percent) * F.col("left") >= percent * (F.col("n") + smallest))
                          .select("region", "c", "n", "alone"), "regions")
 
 
@@ -130,7 +130,7 @@ def _open_regions(members: DataFrame, roots: DataFrame, percent: int) -> DataFra
     linked group fits their size. Pivots are firm documents outside the region's
     largest group, and those of that group once no other is left.
     """
-    named = (members.join(roots, members["c"] == roots["node"], "left")
+    named = (members.join(bounded_broadcast(roots), members["c"] == roots["node"], "left")
                     .select("region", "c", "n", "alone", F.coalesce("root", "c").alias("root"),
                             F.floor((F.col("n") - F.col("alone")) * (100 + percent) / percent + 1e-9).alias("most"))
                     .withColumn("most", F.col("most") - F.col("n")))
@@ -162,7 +162,7 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     sets = sets.join(bounded_broadcast(named), "c", "left_semi")  # later rounds need few of the sets
     side = lambda name, to: sets.select(F.col("c").alias(name), F.col("n").alias(f"n_{to}"), F.col("shingles").alias(to))
     both = F.size(F.array_intersect("left", "right")).cast("long")
-    return (pairs.join(side("c", "left"), "c").join(side("p", "right"), "p").withColumn("common", both)
+    return (bounded_broadcast(pairs).join(side("c", "left"), "c").join(side("p", "right"), "p").withColumn("common", both)
                  .select("c", "p", "common", (F.col("n_left") + F.col("n_right") - F.col("common")).alias("joint")))
 
 
@@ -176,17 +176,17 @@ def _split(members: DataFrame, sets: DataFrame, percent: int, pivots: int) -> tu
     Of the documents that may be pivots, those with the least that no other has
     are nearest to the rest.
     """
-    reach = 1 - percent / 100
+    reach, rows = 1 - percent / 100, members.count()
     slot = F.pmod(F.xxhash64("kin"), F.lit(pivots)).alias("slot")
     chosen = members.where("pivot").groupBy("region", slot).agg(_nearest().alias("p"))
-    placed = stored(members.select("region", "c", "n", "alone").join(chosen, "region"), "placed")
+    placed = stored(members.select("region", "c", "n", "alone").join(sized(chosen, rows), "region"), "placed")
     measured = stored(_compared(placed.select("c", "p"), sets), "measured")
-    away = placed.join(measured, ["c", "p"]).select("region", "c", "n", "alone", "slot", "p", (1 - F.col("common") / F.col("joint")).alias("d"))
+    away = placed.join(bounded_broadcast(measured), ["c", "p"]).select("region", "c", "n", "alone", "slot", "p", (1 - F.col("common") / F.col("joint")).alias("d"))
     # Documents within reach of a pivot are linked through it. One of them matters
     # further only if a document out of reach may lie within reach of it.
     outside = away.where(F.col("d") > reach + 1e-9).groupBy("region", "slot").agg(F.min("d").alias("next"))
     settled = (F.col("d") <= reach + 1e-9) & (F.coalesce("next", F.lit(9.0)) - F.col("d") > reach + 1e-9)
-    seen = (away.join(outside, ["region", "slot"], "left").groupBy("region", "c", "n", "alone")
+    seen = (away.join(sized(outside, rows), ["region", "slot"], "left").groupBy("region", "c", "n", "alone")
                 .agg(F.max(settled | (F.col("c") == F.col("p"))).alias("done"), F.min("d").alias("home"),
                      F.collect_list(F.struct("slot", "d")).alias("to")).where("not done"))
     near = F.filter("to", lambda t: t["d"] <= F.col("home") + 2 * reach + 1e-9)
@@ -205,12 +205,12 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
 
     members = _regions(sets, percent)
     heads = members.groupBy("region").agg(_nearest().alias("p"))
-    roots = component_roots(linked(_compared(members.join(heads, "region").where("c != p").select("c", "p"), sets)))
+    roots = component_roots(linked(_compared(members.join(sized(heads, members.count()), "region").where("c != p").select("c", "p"), sets)))
     members, pivots = _open_regions(members, roots, percent), PIVOTS
     while not members.isEmpty():
         small, large = members.where(F.col("size") <= LEAF), members.where(F.col("size") > LEAF)
         other = small.select("region", F.col("c").alias("p"), F.col("root").alias("p_root"))
-        pairs = small.join(other, "region").where("c > p and root != p_root").select("c", "p")
+        pairs = small.join(bounded_broadcast(other), "region").where("c > p and root != p_root").select("c", "p")
         measured, rest = _split(large, sets, percent, pivots)
         found = stored(linked(_compared(pairs, sets)).unionByName(linked(measured)), "links")
         if not found.isEmpty():
@@ -252,7 +252,7 @@ def _linked_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
                      .where(_may_have_partner(F.col("n"), F.coalesce("alone", F.lit(0)), percent)))
     sets = stored(_whole_sets(docs, stored(chosen.select("c", "d1", "d2"), "chosen"), words), "sets")
     roots = linked_sets(sets, percent)
-    named = (classes.join(roots, classes["c"] == roots["node"], "left")
+    named = (classes.join(bounded_broadcast(roots), classes["c"] == roots["node"], "left")
                     .select("d1", "d2", F.coalesce("root", "c").alias("component_id")))
     return (sketch.select("doc_id", "n", "d1", "d2").join(named, ["d1", "d2"], "left")
                   .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackerlake.operators.sizing import bounded_broadcast
+
 #: Bits of a filter for each key at least, and of a whole filter at most (64 MB).
 BITS_PER_KEY, MOST_BITS = 16, 2 ** 29
 
@@ -40,4 +42,4 @@ def without(rows: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
     """
     marked = _marked(rows, key, dropped)
     return marked.where("not hit").select("row.*").unionByName(
-        marked.where("hit").select("row.*").join(dropped.select(key), key, "left_anti").select(*rows.columns))
+        marked.where("hit").select("row.*").join(bounded_broadcast(dropped.select(key)), key, "left_anti").select(*rows.columns))

@@ -9,16 +9,24 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
+def sized(df: DataFrame, rows: int, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df``, which has no more than ``rows`` rows, marked for broadcast if these are at most ``max_rows``, else for a shuffled join.
+
+    Without a mark Spark goes by the size of the files. Columns of ids take a
+    small part there of what they take in memory, so millions of rows would
+    still be collected on the driver.
+    """
+    return F.broadcast(df) if rows <= max_rows else df.hint("merge")
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else for a shuffled join.
 
     The check counts at most ``max_rows + 1`` rows, so it stays cheap however
     large the input is. Beyond the limit the join falls back to a shuffled
     join (or a partitioned product for a cross join).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return sized(df, df.limit(max_rows + 1).count(), max_rows)
 
 
 def bounded_broadcast_all(frames: list[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> list[DataFrame]:
