@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 from tests.llm.documents import documents
-from trackerlake.llm.personal_data import KINDS, find_personal_data
+from trackerlake.llm import personal_data
+from trackerlake.llm.boosting import fit
+from trackerlake.llm.personal_data import KINDS, find_personal_data, fit_candidates, located_spans
 
 TEXTS = [
     "Mail bob.x@mail.example.com or a@b.c_d@e.f, not a@b.", "é 10.0.0.255 and 1.2.3.256, 1.2.3.4.5.6.7.8 01.002.0003.4",
@@ -78,6 +80,13 @@ def test_a_frequent_kind_leaves_the_others_theirs(spark):
     assert all((4, 4 + len(hidden[r.doc_id])) in [(s.start, s.end) for s in r.spans] for r in rows)
 
 
+def test_every_candidate_of_the_corpus_counts(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(personal_data, "fit", lambda x, *_, **more: fitted.append(x) or fit(x, *_, **more))
+    fit_candidates(located_spans(documents(spark, [f"mail {'u' * n}@mail.example.com" for n in range(1, 40)])), sample=8)
+    assert {n + len("@mail.example.com") for n in range(1, 40)} <= set(fitted[0][:, len(KINDS) + 1])
+
+
 def test_one_document_does_not_depend_on_the_others(spark):
     texts = ["see user[at]home.b", "a" * 90 + " [at] mail [dot] com", "call 555-010-4321", "host 10[.]1[.]2[.]3"]
     alone = [find_personal_data(documents(spark, [t])).first().spans for t in texts[:2]]

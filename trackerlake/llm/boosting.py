@@ -56,27 +56,29 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 
 
 def fit(x: np.ndarray, y: np.ndarray, trees: int = 60, depth: int = 4, bins: int = 64,
-        rate: float = 0.15, l2: float = 5.0) -> Forest:
+        rate: float = 0.15, l2: float = 5.0, weights: np.ndarray | None = None) -> Forest:
     """Fits logistic boosted trees on finite features ``x`` and 0/1 labels ``y``.
 
-    Without rows, or with one label only, the forest returns the smoothed share
+    A row with a weight counts as so many equal rows. Without rows, or with one label only, the forest returns the smoothed share
     of label 1 for every row.
     """
     n, width = x.shape
     inner = 2 ** depth - 1
-    share = (y.sum() + 0.5) / (n + 1)
+    counts = np.ones(n) if weights is None else weights
+    share = ((counts * y).sum() + 0.5) / (counts.sum() + 1)
     start = float(np.log(share / (1 - share)))
     feature = np.zeros((trees, inner), np.int64)
     threshold = np.full((trees, inner), np.inf)
     value = np.zeros((trees, inner + 1))
     if n == 0 or y.min() == y.max():
         return Forest(feature, threshold, value, start)
-    edges = [np.unique(np.quantile(x[:, f], np.linspace(0, 1, bins + 1)[1:-1])) for f in range(width)]
+    method = {} if weights is None else {"weights": weights, "method": "inverted_cdf"}
+    edges = [np.unique(np.quantile(x[:, f], np.linspace(0, 1, bins + 1)[1:-1], **method)) for f in range(width)]
     binned = np.stack([np.searchsorted(e, x[:, f]) for f, e in enumerate(edges)], axis=1)
     log_odds = np.full(n, start)
     for tree in range(trees):
         p = _sigmoid(log_odds)
-        gradient, weight = y - p, p * (1 - p)
+        gradient, weight = counts * (y - p), counts * p * (1 - p)
         node = np.zeros(n, np.int64)
         for level in range(depth):
             first, width_here = 2 ** level - 1, 2 ** level

@@ -61,8 +61,10 @@ PERSONAL = ("", "see ", "and ", "my phone is ", "call ", "mail ", "contact: ", "
 OTHERWISE = ("version ", "release ", "isbn ", "part number ", "model no. ", "serial: ", "order ", "invoice #", "section ")
 #: Characters before a candidate that count as its surroundings.
 NEAR = 32
-#: Most candidates that the trees are fitted on.
-SAMPLE = 20_000
+#: Longer candidates are described like those of this length, which bounds the number of different descriptions.
+LONGEST = 64
+#: What all labelled candidates of a corpus weigh at most, however many they are; a made-up example weighs 1.
+WEIGHT = 20_000
 
 _SPAN = "array<struct<start:int,end:int,match:string,before:string,after:string>>"
 
@@ -110,10 +112,11 @@ def _located(text: Column, matches: Column, pattern: str) -> Column:
 def _features(kind: Column, c: Column) -> list[Column]:
     """Format and surroundings of a candidate, as numbers."""
     yes = lambda condition: F.coalesce(condition, F.lit(False)).cast("double")
-    count = lambda pattern: F.length(F.regexp_replace(c["match"], pattern, "")).cast("double")
+    size = lambda text: F.least(F.length(text), F.lit(LONGEST)).cast("double")
+    count = lambda pattern: size(F.regexp_replace(c["match"], pattern, ""))
     return [
         *(yes(kind == k) for k in range(len(KINDS))),
-        count("[^0-9]"), F.length(c["match"]).cast("double"), count("[A-Za-z0-9]"),
+        count("[^0-9]"), size(c["match"]), count("[A-Za-z0-9]"),
         yes(c["before"].rlike(CUES)), yes(c["before"].rlike(OTHERS)), yes(c["before"].rlike("[A-Za-z0-9]$")),
         yes(c["before"].rlike("[=\"'#$/_-]$")), yes(c["after"].rlike("[A-Za-z0-9_/=-]")),
     ]
@@ -181,35 +184,39 @@ def labelled_candidates(spans: DataFrame) -> DataFrame:
                  .select("kind", "match", "before", "after", F.when(other, 0).otherwise(1).alias("y")))
 
 
-def fit_candidates(spans: DataFrame, sample: int = SAMPLE, precision: float = 0.95) -> tuple[Forest, list[float]]:
-    """Trees from at most ``sample`` candidates of the corpus and the made-up phrases, and the least score for each kind.
+def fit_candidates(spans: DataFrame, sample: int = WEIGHT, precision: float = 0.95) -> tuple[Forest, list[float]]:
+    """Trees from all labelled candidates of the corpus and the made-up phrases, and the least score for each kind.
 
-    Every kind gives equally many examples and counter-examples, as far as the
-    corpus has them; every example counts as written and hidden. A kind's
-    threshold is the lowest score from which on ``precision`` of its sampled
-    rows are examples, but at least one half.
+    Every example counts as written and hidden. Candidates of one description
+    are counted on Spark and fitted as one row with that weight, so the rows
+    fitted grow with the ways of writing and not with the corpus. The examples
+    and the counter-examples of each kind weigh as many rows as there are, but
+    all together no more than ``sample``, in equal parts; so no kind outweighs
+    the others. A kind's threshold is the lowest score from which on
+    ``precision`` of its rows, by weight, are examples, but at least one half.
     """
-    labelled, each = labelled_candidates(spans), sample // (2 * len(KINDS))
-    order = F.xxhash64("match", "before", "after"), "match", "before", "after"
-    groups = [labelled.where((F.col("kind") == k) & (F.col("y") == y)).orderBy(*order).limit(each) for k in range(len(KINDS)) for y in (0, 1)]
-    found = reduce(DataFrame.unionByName, groups)
-    rewritten = found.where("y = 1").withColumn("match", _hidden(F.col("kind"), F.col("match")))
-    c = F.struct("match", "before", "after")
-    rows = (found.unionByName(rewritten).unionByName(_examples(spans.sparkSession))
-                 .select("kind", F.array(*_features(F.col("kind"), c)).alias("x"), "y").collect())
-    x, y, kinds = np.array([r.x for r in rows], float), np.array([r.y for r in rows], float), np.array([r.kind for r in rows])
-    forest = fit(x, y, trees=30, depth=3, rate=0.3)
+    ways = F.when(F.col("y") == 1, F.array("match", _hidden(F.col("kind"), F.col("match")))).otherwise(F.array("match"))
+    found = labelled_candidates(spans).withColumn("match", F.explode(ways)).withColumn("own", F.lit(1))
+    every = found.unionByName(_examples(spans.sparkSession).withColumn("own", F.lit(0)))
+    described = every.select("kind", "y", "own", F.array(*_features(F.col("kind"), F.struct("match", "before", "after"))).alias("x"))
+    rows = sorted(described.groupBy("kind", "y", "own", "x").agg(F.count(F.lit(1)).alias("n")).collect())
+    kinds, y, own, n = np.array([r[:3] + (r.n,) for r in rows]).T
+    x, group = np.array([r.x for r in rows], float), 2 * kinds + y
+    most = sample / (2 * len(KINDS)) * (1 + y)  # examples are there in two ways of writing
+    weights = n * np.where(own == 1, np.minimum(1, most / np.maximum(np.bincount(group, own * n)[group], 1)), 1)
+    forest = fit(x, y.astype(float), trees=30, depth=3, rate=0.3, weights=weights)
     scores = forest.predict(x)
-    return forest, [_threshold(scores[kinds == k], y[kinds == k], precision) for k in range(len(KINDS))]
+    return forest, [_threshold(scores[kinds == k], y[kinds == k], weights[kinds == k], precision) for k in range(len(KINDS))]
 
 
-def _threshold(scores: np.ndarray, y: np.ndarray, precision: float) -> float:
-    steps = np.unique(scores[scores >= 0.5])
-    right = [s for s in steps if y[scores >= s].mean() >= precision]
-    return float(min(right)) - 1e-9 if right else 1.0
+def _threshold(scores: np.ndarray, y: np.ndarray, weights: np.ndarray, precision: float) -> float:
+    steps, at = np.unique(-scores, return_inverse=True)  # from the highest score down
+    right, every = np.bincount(at, weights * y).cumsum(), np.bincount(at, weights).cumsum()
+    good = -steps[(-steps >= 0.5) & (right >= precision * every)]
+    return float(good.min()) - 1e-9 if len(good) else 1.0
 
 
-def find_personal_data(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def find_personal_data(docs: DataFrame, sample: int = WEIGHT) -> DataFrame:
     """One row per document row: doc_id, base and spans.
 
     Both columns are arrays of (start, kind, end) sorted in this order, in
