@@ -48,6 +48,17 @@ def test_outputs(spark, data_dir, scratch, size):
     assert len(_summaries(scratch)) == 3
 
 
+def test_reports_take_the_repaired_issues_as_they_are(spark, data_dir, scratch, monkeypatch):
+    pick = R.current_issues
+
+    def some_columns(tables, *columns):
+        assert columns, "whole issues are picked again"
+        return pick(tables, *columns)
+
+    monkeypatch.setattr(R, "current_issues", some_columns)
+    assert jobs.nightly_maintenance(spark, f"{data_dir}/sf0.001").count() == 21
+
+
 @pytest.mark.parametrize("failing", ["snapshot_tables", "publish_table", "refresh_reports", "export_summary"])
 def test_a_failed_step_stops_the_run_and_can_be_gone_on_with(spark, data_dir, scratch, monkeypatch, failing):
     source = f"{data_dir}/sf0.001"

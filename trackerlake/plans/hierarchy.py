@@ -16,9 +16,12 @@ def issue_root_paths(tables: Tables) -> DataFrame:
     return H.root_paths(current_issues(tables, "id", "parent_id"))
 
 
-def rebuild_issue_nested_set(tables: Tables) -> DataFrame:
-    """Current issues with root_id, lft and rgt recomputed from the parent links."""
-    return H.rebuild_nested_set(current_issues(tables), links=current_issues(tables, "id", "parent_id"))
+def rebuild_issue_nested_set(tables: Tables, links: DataFrame | None = None) -> DataFrame:
+    """Current issues with root_id, lft and rgt recomputed from the parent links.
+
+    ``links`` may give the ids and parents of the current issues where they are at hand.
+    """
+    return H.rebuild_nested_set(current_issues(tables), links=current_issues(tables, "id", "parent_id") if links is None else links)
 
 
 def rebuild_project_nested_set(tables: Tables) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackerlake.operators.stages import stored_stage
 from trackerlake.plans import hierarchy as Hi
 from trackerlake.plans import permissions as P
 from trackerlake.plans import reports as R
@@ -52,21 +53,22 @@ def maintain(tables: Tables, output: str, snapshots: str, reports: str, label: s
         return {"rows": [(r["table_name"], r["row_count"], None) for r in read_manifest(spark, snapshots, label).collect()]}
 
     def hierarchies() -> dict:
-        rebuilt = {"issues": Hi.rebuild_issue_nested_set, "projects": Hi.rebuild_project_nested_set}
+        rebuilt = {"issues": lambda t: Hi.rebuild_issue_nested_set(t, links=current), "projects": Hi.rebuild_project_nested_set}
         folders = run_all([lambda n=name, f=rebuild: publish_table(f(saved), f"{run}/{n}") for name, rebuild in rebuilt.items()])
         return {"folders": dict(zip(rebuilt, folders))}
 
     outputs = [("snapshot", *row) for row in step("snapshot", snapshot)["rows"]]
     # What the run read first is what it works on, whatever happens to the sources meanwhile.
     saved = Tables.from_frames(spark, **{name: spark.read.parquet(f"{snapshots}/{label}/{name}") for name in SOURCE_SCHEMAS})
+    current = stored_stage(R.current_issues(saved, "id", "parent_id", *BOUNDS), "links")
     repaired = {name: spark.read.parquet(folder) for name, folder in step("hierarchy", hierarchies)["folders"].items()}
-    changed = {"issues": repaired_ids(R.current_issues(saved, "id", *BOUNDS), repaired["issues"]), "projects": repaired_ids(saved["projects"], repaired["projects"])}
+    changed = {"issues": repaired_ids(current, repaired["issues"]), "projects": repaired_ids(saved["projects"], repaired["projects"])}
     changed = {name: ids.persist() for name, ids in changed.items()}
     outputs += [("hierarchy", name, df.count(), changed[name].count()) for name, df in repaired.items()]
     mended = saved.with_table("issues", repaired["issues"]).with_table("projects", repaired["projects"])
 
     def report() -> dict:
-        counts = {r["report"]: r["row_count"] for r in refresh_reports(mended, reports).collect()}
+        counts = {r["report"]: r["row_count"] for r in refresh_reports(mended, reports, issues=repaired["issues"]).collect()}
         within = lambda name: read_released(spark, reports, f"_{name}").join(changed[name], "id", "left_semi").count() if name in changed else None
         return {"rows": [(name, n, within(name[1:])) for name, n in counts.items()]}
 

@@ -15,12 +15,14 @@ from trackerlake.sources.tables import Tables
 MANIFEST_SCHEMA = "report string, row_count long, columns int"
 
 
-def refresh_reports(tables: Tables, home: str) -> DataFrame:
+def refresh_reports(tables: Tables, home: str, issues: DataFrame | None = None) -> DataFrame:
     """Rebuilds all four reports from one read of the sources and releases them together under ``home``.
 
+    ``issues`` may give the current issues where they are at hand, which saves picking the newest versions.
     A refresh that stops half way releases nothing (rerun it). Returns a row for each: report, row_count, columns.
     """
-    stored = publish_together(tables.spark, home, {name: build(tables) for name, build in R.REPORTS.items()})
+    given = {"_issues": {"issues": issues}}
+    stored = publish_together(tables.spark, home, {name: build(tables, **given.get(name, {})) for name, build in R.REPORTS.items()})
     counts = run_all([df.count for df in stored.values()])
     return tables.spark.createDataFrame([(name, n, len(df.columns)) for (name, df), n in zip(stored.items(), counts)], MANIFEST_SCHEMA)
 
